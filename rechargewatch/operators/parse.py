@@ -43,7 +43,12 @@ def classify_log(log: DataFrame) -> DataFrame:
     request, other or malformed); ``is_success``; ``request_ts`` and
     ``notify_ts``; and ``reason``, null for a usable record.
     """
-    parsed = log.select(*POSITION_COLUMNS, "value", parse_body(F.col("value")).alias("body"))
+    # The parsed body is produced by a one-element explode: filters on the
+    # derived columns cannot be pushed below a generator, so each body is
+    # parsed once instead of once per predicate and once per projection.
+    parsed = log.select(
+        *POSITION_COLUMNS, "value", F.explode(F.array(parse_body(F.col("value")))).alias("body")
+    )
     body = F.col("body")
     fields = [body[name].alias(alias) for name, alias in BODY_FIELDS.items()]
     typed = parsed.select(*POSITION_COLUMNS, "value", is_json_object(body).alias("is_object"), *fields)

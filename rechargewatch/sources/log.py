@@ -26,9 +26,25 @@ LOG_SCHEMA = T.StructType(
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
 
-def read_log_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored dump of the topic (Parquet), one row per message."""
-    return spark.read.parquet(path).select(*LOG_COLUMNS)
+def read_log_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """A stored dump of the topic (Parquet), one row per message.
+
+    Parsing JSON bodies is CPU-bound, so a dump that Spark would read in
+    fewer tasks than the cluster has cores (a single small file, say) is
+    spread round-robin over ``min_partitions`` tasks (default: the default
+    parallelism) first.  A large dump has many splits and is read as is,
+    with no extra shuffle.
+    """
+    df = spark.read.parquet(path).select(*LOG_COLUMNS)
+    return spread(spark, df, min_partitions)
+
+
+def spread(spark: SparkSession, df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` repartitioned to ``min_partitions`` if it has fewer partitions."""
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
 
 
 def read_log_lines(spark: SparkSession, path: str, topic: str = "file") -> DataFrame:
