@@ -29,6 +29,22 @@ def bounded_broadcast(small: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) ->
     return F.broadcast(small) if rows <= limit else small
 
 
+def prepare_dimension(dimension: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """The dimension renamed for joining, broadcast when its size allows."""
+    dim = dimension.select(
+        F.col("province_code").alias("_dim_code"), F.col("province").alias("_dim_name")
+    )
+    return bounded_broadcast(dim, broadcast_limit)
+
+
+def attach_prepared(df: DataFrame, prepared: DataFrame, code_col: str = "province_code") -> DataFrame:
+    """``df`` plus ``province`` from a dimension made by ``prepare_dimension``."""
+    joined = df.join(prepared, F.col(code_col) == F.col("_dim_code"), "left")
+    return joined.withColumn("province", F.coalesce(F.col("_dim_name"), F.lit(UNKNOWN))).drop(
+        "_dim_code", "_dim_name"
+    )
+
+
 def attach_province(
     df: DataFrame,
     dimension: DataFrame,
@@ -36,14 +52,7 @@ def attach_province(
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """``df`` plus a ``province`` column named by ``dimension``."""
-    dim = dimension.select(
-        F.col("province_code").alias("_dim_code"), F.col("province").alias("_dim_name")
-    )
-    dim = bounded_broadcast(dim, broadcast_limit)
-    joined = df.join(dim, F.col(code_col) == F.col("_dim_code"), "left")
-    return joined.withColumn("province", F.coalesce(F.col("_dim_name"), F.lit(UNKNOWN))).drop(
-        "_dim_code", "_dim_name"
-    )
+    return attach_prepared(df, prepare_dimension(dimension, broadcast_limit), code_col)
 
 
 def unknown_province_codes(

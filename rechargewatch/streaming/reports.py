@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,10 @@ class RechargeReportStream:
     """Streaming reports with replay-safe Parquet sinks under ``output_dir``.
 
     ``province_lines`` is called with the session for every batch and must
-    return the dimension lines (``line_no, line``).  ``counter_store``
-    defaults to Parquet counters under ``output_dir``.
+    return the dimension lines (``line_no, line``).  The counter stores
+    default to Parquet counters under ``output_dir``.  The sink writes of a
+    batch are small, independent Spark jobs and run ``sink_threads`` at a
+    time.
     """
 
     def __init__(
@@ -77,12 +80,14 @@ class RechargeReportStream:
         daily_store=None,
         minute_store=None,
         broadcast_limit: int = enrich.DEFAULT_BROADCAST_LIMIT,
+        sink_threads: int = 8,
     ):
         self.output_dir = output_dir
         self.province_lines = province_lines
         self.daily_store = daily_store or ParquetCounterStore(self.path(DAILY_COUNTERS))
         self.minute_store = minute_store or ParquetCounterStore(self.path(MINUTE_COUNTERS), "long")
         self.broadcast_limit = broadcast_limit
+        self.sink_threads = sink_threads
         self.run_id: str | None = None
 
     def path(self, table: str) -> str:
@@ -101,39 +106,51 @@ class RechargeReportStream:
             records.unpersist()
 
     def _process(self, records: DataFrame, batch_id: int) -> None:
-        usable = records.where(
-            F.col("reason").isNull() & F.col("kind").isin(parse.NOTIFICATION, parse.REQUEST)
-        )
-        has_rejects = not records.where(F.col("reason").isNotNull()).isEmpty()
-        has_usable = not usable.isEmpty()
-        if has_rejects:
-            self.write_partial(QUARANTINE, parse.rejected_records(records), batch_id)
-        if not has_usable:
+        usable = F.col("reason").isNull() & F.col("kind").isin(parse.NOTIFICATION, parse.REQUEST)
+        # One job counts both kinds of rows and fills the persisted batch.
+        flags = records.agg(
+            F.count_if(F.col("reason").isNotNull()).alias("rejects"),
+            F.count_if(usable).alias("usable"),
+        ).first()
+        writes = []
+        if flags["rejects"]:
+            writes.append((QUARANTINE, parse.rejected_records(records)))
+        daily = minutes = None
+        if flags["usable"]:
+            spark = records.sparkSession
+            dim = enrich.prepare_dimension(
+                dimension.province_dimension(self.province_lines(spark)), self.broadcast_limit
+            )
+            f = facts.notification_facts(records)
+            e = enrich.attach_prepared(f, dim)
+            req = enrich.attach_prepared(facts.request_details(records), dim)
+            daily = reports.daily_kpis(f)
+            minutes = reports.minute_trend(f)
+            writes += [
+                (HOUR_PROVINCE_FAILURES, reports.hourly_province_failures(e)),
+                (PROVINCE_VOLUME, reports.province_volume(e)),
+                (HOURLY_REVENUE, reports.hourly_revenue(f)),
+                (REQUEST_FAILURES, reports.request_failure_counts(req)),
+                (DAILY_PARTIALS, daily),
+                (MINUTE_PARTIALS, minutes),
+            ]
+        self._run_all([lambda t=t, df=df: self.write_partial(t, df, batch_id) for t, df in writes])
+        if daily is not None:
+            self._write_counters(daily, minutes, batch_id)
+
+    def _run_all(self, tasks) -> None:
+        """Run small sink writes as concurrent Spark jobs; any failure fails the batch."""
+        if not tasks:
             return
-        spark = records.sparkSession
-        dim = bounded_broadcast(
-            dimension.province_dimension(self.province_lines(spark)), self.broadcast_limit
-        )
-        f = facts.notification_facts(records)
-        e = enrich.attach_province(f, dim, broadcast_limit=self.broadcast_limit)
-        req = enrich.attach_province(facts.request_details(records), dim, broadcast_limit=self.broadcast_limit)
-
-        self.write_partial(HOUR_PROVINCE_FAILURES, reports.hourly_province_failures(e), batch_id)
-        self.write_partial(PROVINCE_VOLUME, reports.province_volume(e), batch_id)
-        self.write_partial(HOURLY_REVENUE, reports.hourly_revenue(f), batch_id)
-        self.write_partial(REQUEST_FAILURES, reports.request_failure_counts(req), batch_id)
-        daily = reports.daily_kpis(f)
-        minutes = reports.minute_trend(f)
-        self.write_partial(DAILY_PARTIALS, daily, batch_id)
-        self.write_partial(MINUTE_PARTIALS, minutes, batch_id)
-        self._write_counters(daily, minutes, batch_id)
+        with ThreadPoolExecutor(max_workers=min(len(tasks), self.sink_threads)) as pool:
+            for future in [pool.submit(task) for task in tasks]:
+                future.result()
 
     def _write_counters(self, daily: DataFrame, minutes: DataFrame, batch_id: int) -> None:
         """Absolute totals of the days and minute keys this batch touched."""
         spark = daily.sparkSession
         touched_days = bounded_broadcast(daily.select("day"))
         totals = self.totals(spark, DAILY_PARTIALS).join(touched_days, "day", "left_semi")
-        self.daily_store.put(counters.daily_counters(totals), self.run_id, batch_id)
 
         touched_keys = bounded_broadcast(
             minutes.select(F.substring("minute", 1, 8).alias("mday")).distinct()
@@ -144,7 +161,14 @@ class RechargeReportStream:
             .join(touched_keys, "mday", "left_semi")
             .drop("mday")
         )
-        self.minute_store.put(counters.minute_counters(minute_totals), self.run_id, batch_id)
+        self._run_all(
+            [
+                lambda: self.daily_store.put(counters.daily_counters(totals), self.run_id, batch_id),
+                lambda: self.minute_store.put(
+                    counters.minute_counters(minute_totals), self.run_id, batch_id
+                ),
+            ]
+        )
 
     # Running the stream
 
