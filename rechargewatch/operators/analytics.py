@@ -213,3 +213,31 @@ def day_over_day_orders(daily_volume: DataFrame) -> DataFrame:
         prev_count.alias("prev_day_order_count"),
         (F.col("order_count") - prev_count).alias("change"),
     )
+
+
+def hourly_success_rate(facts: DataFrame) -> DataFrame:
+    """Per hour of request time: orders, successes and successes / orders."""
+    agg = facts.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.count_if(F.col("is_success")).alias("success_count"),
+    )
+    return agg.withColumn(
+        "success_rate", (F.col("success_count") / F.col("order_count")).cast("double")
+    )
+
+
+def province_hour_of_day_profile(enriched: DataFrame) -> DataFrame:
+    """Orders and successes per (province, hour of day) over all days."""
+    return enriched.groupBy("province", F.substring("request_id", 9, 2).alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.count_if(F.col("is_success")).alias("success_count"),
+    )
+
+
+def rejects_by_arrival_day(records: DataFrame) -> DataFrame:
+    """Quarantined records per (UTC arrival day, reason), to watch input quality."""
+    return (
+        records.where(F.col("reason").isNotNull())
+        .groupBy(utc_date(F.col("kafka_ts")).alias("arrival_day"), "reason")
+        .agg(F.count(F.lit(1)).alias("record_count"))
+    )

@@ -411,6 +411,23 @@ UNION ALL SELECT 'amount_daily_vs_hourly', amount, amount, true FROM t
 UNION ALL SELECT 'failures_vs_orders_minus_successes', fail, orders - succ, true FROM t
 """
 
+HOURLY_SUCCESS_RATE_SQL = _BASE + """
+SELECT hour, count(*) AS order_count, count(*) FILTER (WHERE is_success) AS success_count,
+       CAST(count(*) FILTER (WHERE is_success) AS DOUBLE) / count(*) AS success_rate
+FROM notes GROUP BY hour
+"""
+
+PROVINCE_HOUR_OF_DAY_PROFILE_SQL = _ENRICHED + """
+SELECT province, substr(request_id, 9, 2) AS hour_of_day, count(*) AS order_count,
+       count(*) FILTER (WHERE is_success) AS success_count
+FROM enriched GROUP BY 1, 2
+"""
+
+REJECTS_BY_ARRIVAL_DAY_SQL = _BASE + """
+SELECT CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_day, reason, count(*) AS record_count
+FROM classified WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
 REPORT_SQL = {
     "parse_log": PARSE_LOG_SQL,
     "rejected_records": REJECTED_RECORDS_SQL,
@@ -456,4 +473,7 @@ REPORT_SQL = {
     "consumer_lag": CONSUMER_LAG_SQL,
     "redelivered_messages": REDELIVERED_MESSAGES_SQL,
     "resume_from_saved_offsets": RESUME_FROM_SAVED_OFFSETS_SQL,
+    "hourly_success_rate": HOURLY_SUCCESS_RATE_SQL,
+    "province_hour_of_day_profile": PROVINCE_HOUR_OF_DAY_PROFILE_SQL,
+    "rejects_by_arrival_day": REJECTS_BY_ARRIVAL_DAY_SQL,
 }

@@ -272,3 +272,18 @@ def resume_from_saved_offsets(
     positions = saved_offset_positions(spark, base_dir)
     remaining = offsets.messages_from_positions(inputs.log(spark, base_dir), positions, group_id)
     return reports.daily_kpis(facts.notification_facts(parse.classify_log(remaining)))
+
+
+# Further monitoring views
+
+
+def hourly_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.hourly_success_rate(fact_rows(spark, base_dir))
+
+
+def province_hour_of_day_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.province_hour_of_day_profile(enriched_facts(spark, base_dir))
+
+
+def rejects_by_arrival_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.rejects_by_arrival_day(records(spark, base_dir))
