@@ -1,19 +1,27 @@
 """Counter stores: ``(key, field) -> value`` with absolute values.
 
-Writers put absolute totals for the fields a batch touched, so repeating a
-write never double counts.  ``ParquetCounterStore`` keeps every put as the
-``(run_id, batch_id)`` partition of a Parquet table and resolves a field to
-its value from the latest batch; a replayed batch replaces its own
-partition.  ``RedisCounterStore`` writes the same rows as ``HSET`` calls,
-one pipeline per task, when a Redis client library is installed.
+Writers store absolute totals for the fields a batch touched, so repeating a
+write never double counts.
+
+``ParquetCounterStore`` keeps every write as partition ``(key, run_id,
+batch_id)`` of a Parquet table and resolves a field to its value from the
+latest batch that wrote it.  A replayed batch replaces its own partitions.
+``add`` turns per-batch increments into absolute values: the value a field
+had after the previous batches plus this batch's increment.  The touched
+keys are a semi-join on the ``key`` partition column, so Spark prunes the
+read to those keys' partitions (dynamic partition pruning).
+
+``RedisCounterStore`` writes absolute values as ``HSET`` calls, one pipeline
+per task, when a Redis client library is installed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from rechargewatch.sinks.tables import read_partials, write_batch_partition
+STORE_PARTITIONS = ["key", "run_id", "batch_id"]
 
 
 class ParquetCounterStore:
@@ -25,12 +33,57 @@ class ParquetCounterStore:
 
     def put(self, rows: DataFrame, run_id: str, batch_id: int) -> None:
         """Store ``key, field, value`` rows as the values after ``batch_id``."""
-        out = rows.select("key", "field", F.col("value").cast(self.value_type).alias("value"))
-        write_batch_partition(out, self.path, run_id, batch_id)
+        out = rows.select(
+            "field",
+            F.col("value").cast(self.value_type).alias("value"),
+            "key",
+            F.lit(run_id).alias("run_id"),
+            F.lit(int(batch_id)).cast("long").alias("batch_id"),
+        )
+        (
+            out.repartition("key")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*STORE_PARTITIONS)
+            .parquet(self.path)
+        )
 
-    def read(self, spark: SparkSession, run_id: str | None = None) -> DataFrame:
+    def add(self, deltas: DataFrame, run_id: str, batch_id: int) -> None:
+        """Store previous values plus ``deltas`` (``key, field, value``) for ``batch_id``.
+
+        The previous value of a field is its latest value from an earlier
+        batch of the run, so re-running ``batch_id`` gives the same result.
+        """
+        spark = deltas.sparkSession
+        touched = deltas.select("key").distinct()
+        prev = self.read(spark, run_id, before_batch=batch_id, keys=touched)
+        totals = deltas.alias("d").join(prev.alias("p"), ["key", "field"], "left").select(
+            "key",
+            "field",
+            (F.coalesce(F.col("p.value"), F.lit(0)) + F.col("d.value")).alias("value"),
+        )
+        self.put(totals, run_id, batch_id)
+
+    def read(
+        self,
+        spark: SparkSession,
+        run_id: str | None = None,
+        before_batch: int | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
         """Current value of every counter: the one from its latest batch."""
-        rows = read_partials(spark, self.path, run_id)
+        schema = f"field string, value {self.value_type}, key string, run_id string, batch_id long"
+        try:
+            rows = spark.read.schema(schema).parquet(self.path)
+            rows.columns
+        except AnalysisException:
+            return spark.createDataFrame([], f"key string, field string, value {self.value_type}")
+        if run_id is not None:
+            rows = rows.where(F.col("run_id") == run_id)
+        if before_batch is not None:
+            rows = rows.where(F.col("batch_id") < before_batch)
+        if keys is not None:
+            rows = rows.join(keys, "key", "left_semi")
         return rows.groupBy("key", "field").agg(
             F.max_by("value", "batch_id").cast(self.value_type).alias("value")
         )

@@ -19,8 +19,11 @@ PARTITION_COLUMNS = ["run_id", "batch_id"]
 
 
 def run_id_for(checkpoint_location: str) -> str:
-    """A run id tied to a checkpoint location, stable across restarts."""
-    return hashlib.sha1(checkpoint_location.encode("utf-8")).hexdigest()[:16]
+    """A run id tied to a checkpoint location, stable across restarts.
+
+    The ``run-`` prefix keeps partition discovery from reading it as a number.
+    """
+    return "run-" + hashlib.sha1(checkpoint_location.encode("utf-8")).hexdigest()[:16]
 
 
 def write_batch_partition(df: DataFrame, path: str, run_id: str, batch_id: int) -> None:

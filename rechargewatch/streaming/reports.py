@@ -8,9 +8,9 @@ reports and sinks, the way the monitoring job runs:
 3. reload the province dimension (edits to the file take effect);
 4. append per-batch partials of hourly failures by province, volume by
    province, hourly revenue and request failures by province;
-5. append per-batch daily and minute partials and, from them, write the
-   absolute daily and minute totals of every key the batch touched to the
-   counter store.
+5. write the absolute daily and minute totals of every key the batch
+   touched to the counter stores: the stored value after the previous
+   batches plus this batch's increment.
 
 Each table is written as the batch's own ``(run_id, batch_id)`` partition,
 so a batch replayed after a failure replaces what it wrote before.  Spark
@@ -34,7 +34,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rechargewatch.functions.parsing import TOTAL_MONEY
 from rechargewatch.operators import counters, dimension, enrich, facts, parse, reports
-from rechargewatch.operators.enrich import bounded_broadcast
 from rechargewatch.sinks.counters import ParquetCounterStore
 from rechargewatch.sinks.tables import read_partials, run_id_for, sum_partials, write_batch_partition
 
@@ -44,8 +43,6 @@ HOUR_PROVINCE_FAILURES = "countbyhourandprovince"
 PROVINCE_VOLUME = "countbyprovinceTop10"
 HOURLY_REVENUE = "countAndMoneyByHour"
 REQUEST_FAILURES = "requestfailuresbyprovince"
-DAILY_PARTIALS = "daily_partials"
-MINUTE_PARTIALS = "minute_partials"
 DAILY_COUNTERS = "daily_counters"
 MINUTE_COUNTERS = "minute_counters"
 
@@ -55,11 +52,6 @@ PARTIAL_LAYOUT = {
     PROVINCE_VOLUME: (["province"], {"success_count": "long", "order_count": "long"}),
     HOURLY_REVENUE: (["hour"], {"success_count": "long", "amount": "decimal(38,2)"}),
     REQUEST_FAILURES: (["province"], {"failure_count": "long", "request_count": "long"}),
-    DAILY_PARTIALS: (
-        ["day"],
-        {"order_count": "long", "amount": "decimal(38,2)", "success_count": "long", "latency_ms": "long"},
-    ),
-    MINUTE_PARTIALS: (["minute"], {"success_count": "long", "order_count": "long"}),
 }
 
 
@@ -131,12 +123,11 @@ class RechargeReportStream:
                 (PROVINCE_VOLUME, reports.province_volume(e)),
                 (HOURLY_REVENUE, reports.hourly_revenue(f)),
                 (REQUEST_FAILURES, reports.request_failure_counts(req)),
-                (DAILY_PARTIALS, daily),
-                (MINUTE_PARTIALS, minutes),
             ]
-        self._run_all([lambda t=t, df=df: self.write_partial(t, df, batch_id) for t, df in writes])
+        tasks = [lambda t=t, df=df: self.write_partial(t, df, batch_id) for t, df in writes]
         if daily is not None:
-            self._write_counters(daily, minutes, batch_id)
+            tasks.append(lambda: self._write_counters(daily, minutes, batch_id))
+        self._run_all(tasks)
 
     def _run_all(self, tasks) -> None:
         """Run small sink writes as concurrent Spark jobs; any failure fails the batch."""
@@ -147,26 +138,11 @@ class RechargeReportStream:
                 future.result()
 
     def _write_counters(self, daily: DataFrame, minutes: DataFrame, batch_id: int) -> None:
-        """Absolute totals of the days and minute keys this batch touched."""
-        spark = daily.sparkSession
-        touched_days = bounded_broadcast(daily.select("day"))
-        totals = self.totals(spark, DAILY_PARTIALS).join(touched_days, "day", "left_semi")
-
-        touched_keys = bounded_broadcast(
-            minutes.select(F.substring("minute", 1, 8).alias("mday")).distinct()
-        )
-        minute_totals = (
-            self.totals(spark, MINUTE_PARTIALS)
-            .withColumn("mday", F.substring("minute", 1, 8))
-            .join(touched_keys, "mday", "left_semi")
-            .drop("mday")
-        )
+        """Absolute totals of the day and minute fields this batch touched."""
         self._run_all(
             [
-                lambda: self.daily_store.put(counters.daily_counters(totals), self.run_id, batch_id),
-                lambda: self.minute_store.put(
-                    counters.minute_counters(minute_totals), self.run_id, batch_id
-                ),
+                lambda: self.daily_store.add(counters.daily_counters(daily), self.run_id, batch_id),
+                lambda: self.minute_store.add(counters.minute_counters(minutes), self.run_id, batch_id),
             ]
         )
 
