@@ -7,9 +7,10 @@ write never double counts.
 batch_id)`` of a Parquet table and resolves a field to its value from the
 latest batch that wrote it.  A replayed batch replaces its own partitions.
 ``add`` turns per-batch increments into absolute values: the value a field
-had after the previous batches plus this batch's increment.  The touched
-keys are a semi-join on the ``key`` partition column, so Spark prunes the
-read to those keys' partitions (dynamic partition pruning).
+had after the previous batches plus this batch's increment.  The keys a
+batch touched (a handful of days) are listed as a filter on the ``key``
+partition column, so the read is pruned to their partitions; an unusually
+wide batch falls back to a semi-join.
 
 ``RedisCounterStore`` writes absolute values as ``HSET`` calls, one pipeline
 per task, when a Redis client library is installed.
@@ -22,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 STORE_PARTITIONS = ["key", "run_id", "batch_id"]
+# Most touched keys listed as a partition filter; beyond it a semi-join.
+MAX_LISTED_KEYS = 10_000
 
 
 class ParquetCounterStore:
@@ -56,7 +59,11 @@ class ParquetCounterStore:
         """
         spark = deltas.sparkSession
         touched = deltas.select("key").distinct()
-        prev = self.read(spark, run_id, before_batch=batch_id, keys=touched)
+        listed = [r["key"] for r in touched.limit(MAX_LISTED_KEYS + 1).collect()]
+        if len(listed) <= MAX_LISTED_KEYS:
+            prev = self.read(spark, run_id, before_batch=batch_id, key_list=listed)
+        else:
+            prev = self.read(spark, run_id, before_batch=batch_id, keys=touched)
         totals = deltas.alias("d").join(prev.alias("p"), ["key", "field"], "left").select(
             "key",
             "field",
@@ -70,6 +77,7 @@ class ParquetCounterStore:
         run_id: str | None = None,
         before_batch: int | None = None,
         keys: DataFrame | None = None,
+        key_list: list[str] | None = None,
     ) -> DataFrame:
         """Current value of every counter: the one from its latest batch."""
         schema = f"field string, value {self.value_type}, key string, run_id string, batch_id long"
@@ -82,6 +90,8 @@ class ParquetCounterStore:
             rows = rows.where(F.col("run_id") == run_id)
         if before_batch is not None:
             rows = rows.where(F.col("batch_id") < before_batch)
+        if key_list is not None:
+            rows = rows.where(F.col("key").isin(key_list))
         if keys is not None:
             rows = rows.join(keys, "key", "left_semi")
         return rows.groupBy("key", "field").agg(
