@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rechargewatch.operators import analytics, counters, dimension, enrich, facts, offsets
 from rechargewatch.operators import forecast, parse, quantiles, reports
 from rechargewatch.plans import inputs
+from rechargewatch.plans.workspace import checkpoint_base
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,8 +136,15 @@ def daily_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconcile_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = fact_rows(spark, base_dir)
-    e = enrich.attach_province(f, province_dim(spark, base_dir))
+    """The cross-checks over five reports of one parse of the log.
+
+    The enriched facts are checkpointed (to the session's checkpoint
+    directory) once, so the five reports read compact typed rows instead of
+    each parsing the JSON bodies again.
+    """
+    checkpoint_base(spark)
+    e = enriched_facts(spark, base_dir).checkpoint(eager=True)
+    f = e.drop("province")
     return reports.reconcile_reports(
         reports.daily_kpis(f),
         reports.minute_trend(f),
