@@ -4,7 +4,7 @@ One ``foreachBatch`` query fans every micro-batch of the log out to all
 reports and sinks, the way the monitoring job runs:
 
 1. parse and classify the batch once and persist it for the sinks below;
-2. write rejected records to the quarantine table;
+2. write rejected records to the quarantine table (Parquet);
 3. reload the province dimension (edits to the file take effect);
 4. append per-batch partials of hourly failures by province, volume by
    province, hourly revenue and request failures by province;
@@ -35,7 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rechargewatch.functions.parsing import TOTAL_MONEY
 from rechargewatch.operators import counters, dimension, enrich, facts, parse, reports
 from rechargewatch.sinks.counters import ParquetCounterStore
-from rechargewatch.sinks.tables import read_partials, run_id_for, sum_partials, write_batch_partition
+from rechargewatch.sinks.partials import ParquetPartials
+from rechargewatch.sinks.tables import run_id_for, sum_partials
 
 # Partial tables, named as the relational tables they mirror.
 QUARANTINE = "quarantine"
@@ -60,7 +61,9 @@ class RechargeReportStream:
 
     ``province_lines`` is called with the session for every batch and must
     return the dimension lines (``line_no, line``).  The counter stores
-    default to Parquet counters under ``output_dir``.  The sink writes of a
+    default to Parquet counters under ``output_dir`` and the report tables
+    to ``ParquetPartials`` there; ``partials=JdbcPartials(url)`` puts the
+    report tables in a relational database instead.  The sink writes of a
     batch are small, independent Spark jobs and run ``sink_threads`` at a
     time.
     """
@@ -73,8 +76,11 @@ class RechargeReportStream:
         minute_store=None,
         broadcast_limit: int = enrich.DEFAULT_BROADCAST_LIMIT,
         sink_threads: int = 8,
+        partials=None,
     ):
         self.output_dir = output_dir
+        self.partials = partials or ParquetPartials(output_dir)
+        self.rejects = ParquetPartials(output_dir)
         self.province_lines = province_lines
         self.daily_store = daily_store or ParquetCounterStore(self.path(DAILY_COUNTERS))
         self.minute_store = minute_store or ParquetCounterStore(self.path(MINUTE_COUNTERS), "long")
@@ -88,7 +94,7 @@ class RechargeReportStream:
     # Batch processing
 
     def write_partial(self, table: str, df: DataFrame, batch_id: int) -> None:
-        write_batch_partition(df, self.path(table), self.run_id, batch_id)
+        self.partials.write(table, df, self.run_id, batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         records = parse.classify_log(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -105,8 +111,6 @@ class RechargeReportStream:
             F.count_if(usable).alias("usable"),
         ).first()
         writes = []
-        if flags["rejects"]:
-            writes.append((QUARANTINE, parse.rejected_records(records)))
         daily = minutes = None
         if flags["usable"]:
             spark = records.sparkSession
@@ -125,6 +129,8 @@ class RechargeReportStream:
                 (REQUEST_FAILURES, reports.request_failure_counts(req)),
             ]
         tasks = [lambda t=t, df=df: self.write_partial(t, df, batch_id) for t, df in writes]
+        if flags["rejects"]:
+            tasks.append(lambda: self.rejects.write(QUARANTINE, parse.rejected_records(records), self.run_id, batch_id))
         if daily is not None:
             tasks.append(lambda: self._write_counters(daily, minutes, batch_id))
         self._run_all(tasks)
@@ -173,7 +179,7 @@ class RechargeReportStream:
     def totals(self, spark: SparkSession, table: str) -> DataFrame:
         """A partial table of this run summed over its batches."""
         keys, measures = PARTIAL_LAYOUT[table]
-        return sum_partials(read_partials(spark, self.path(table), self.run_id), keys, measures)
+        return sum_partials(self.partials.read(spark, table, self.run_id), keys, measures)
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
         """Daily totals as stored in the daily counter store."""
@@ -183,7 +189,7 @@ class RechargeReportStream:
         return self.minute_store.read(spark, self.run_id)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        rows = read_partials(spark, self.path(QUARANTINE), self.run_id)
+        rows = self.rejects.read(spark, QUARANTINE, self.run_id)
         return rows.select("kafka_partition", "kafka_offset", "reason", "value")
 
     def request_failure_rate(self, spark: SparkSession) -> DataFrame:

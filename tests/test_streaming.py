@@ -149,3 +149,34 @@ def test_watermark_drops_only_late_minutes(spark, scratch_dir):
     for minute, counts in got.items():
         assert counts[1] <= full[minute][1]
     assert set(got) <= set(full)
+
+
+def test_jdbc_partials_replay_leaves_one_copy(spark, scratch_dir):
+    from rechargewatch.sinks.partials import JdbcPartials
+
+    landing = os.path.join(scratch_dir, "landing")
+    land(spark, landing, BATCHES)
+    # Embedded Derby lives inside this Spark process.
+    partials = JdbcPartials(f"jdbc:derby:{os.path.join(scratch_dir, 'derby')};create=true")
+    FailOnce.failed = False
+
+    def run(cls):
+        stream = cls(os.path.join(scratch_dir, "out"), lambda s: dimension_frame(s), partials=partials)
+        query = stream.start(
+            log_file_stream(spark, landing, 1), os.path.join(scratch_dir, "checkpoint"),
+            trigger={"availableNow": True},
+        )
+        return stream, query
+
+    stream, query = run(FailOnce)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    stream, query = run(report_stream.RechargeReportStream)
+    query.awaitTermination()
+    _, f, e = batch_reports(spark)
+    assert canon_rows(stream.hourly_revenue(spark).collect()) == canon_rows(reports.hourly_revenue(f).collect())
+    assert canon_rows(stream.totals(spark, report_stream.HOUR_PROVINCE_FAILURES).collect()) == canon_rows(
+        reports.hourly_province_failures(e).collect()
+    )
+    rows = partials.read(spark, report_stream.HOURLY_REVENUE)
+    assert rows.groupBy("batch_id", "hour").count().where(F.col("count") > 1).count() == 0
