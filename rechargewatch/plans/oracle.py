@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch reports return.
+"""DuckDB SQL stating what the batch reports return.
 
 Each constant is a complete query over the input tables registered as views
 under their own names (``recharge_log``, ``province_lines``,

@@ -1,4 +1,4 @@
-"""Each batch report equals its reference SQL (DuckDB) on the test tables."""
+"""Each batch report equals the DuckDB SQL that states it, on the test tables."""
 
 from __future__ import annotations
 
