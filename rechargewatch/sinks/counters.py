@@ -44,7 +44,7 @@ class ParquetCounterStore:
             F.lit(int(batch_id)).cast("long").alias("batch_id"),
         )
         (
-            out.repartition("key")
+            out.hint("rebalance", "key")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*STORE_PARTITIONS)
