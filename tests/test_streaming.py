@@ -180,3 +180,20 @@ def test_jdbc_partials_replay_leaves_one_copy(spark, scratch_dir):
     )
     rows = partials.read(spark, report_stream.HOURLY_REVENUE)
     assert rows.groupBy("batch_id", "hour").count().where(F.col("count") > 1).count() == 0
+
+
+def test_batches_without_usable_records_write_no_reports(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    # An empty file, a file of unusable messages, then real records.
+    spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    land(spark, landing, [EXTRA, BATCH0])
+    stream, query = run_reports(spark, scratch_dir)
+    query.awaitTermination()
+    progress = {p["batchId"]: p["numInputRows"] for p in query.recentProgress}
+    assert sorted(progress.values()) == sorted([0, len(EXTRA), len(BATCH0)])
+    written = {r["batch_id"] for r in spark.read.parquet(stream.path(report_stream.HOURLY_REVENUE)).collect()}
+    quarantined = {r["batch_id"] for r in spark.read.parquet(stream.path(report_stream.QUARANTINE)).collect()}
+    usable_batch = [b for b, n in progress.items() if n == len(BATCH0)]
+    reject_batch = [b for b, n in progress.items() if n == len(EXTRA)]
+    assert written == set(usable_batch)
+    assert quarantined == set(reject_batch)
