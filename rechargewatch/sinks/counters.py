@@ -51,15 +51,18 @@ class ParquetCounterStore:
             .parquet(self.path)
         )
 
-    def add(self, deltas: DataFrame, run_id: str, batch_id: int) -> None:
+    def add(self, deltas: DataFrame, run_id: str, batch_id: int, keys: list[str] | None = None) -> None:
         """Store previous values plus ``deltas`` (``key, field, value``) for ``batch_id``.
 
         The previous value of a field is its latest value from an earlier
         batch of the run, so re-running ``batch_id`` gives the same result.
+        ``keys`` may name the keys of ``deltas`` when the caller knows them.
         """
         spark = deltas.sparkSession
         touched = deltas.select("key").distinct()
-        listed = [r["key"] for r in touched.limit(MAX_LISTED_KEYS + 1).collect()]
+        if keys is None:
+            keys = [r["key"] for r in touched.limit(MAX_LISTED_KEYS + 1).collect()]
+        listed = keys
         if len(listed) <= MAX_LISTED_KEYS:
             prev = self.read(spark, run_id, before_batch=batch_id, key_list=listed)
         else:

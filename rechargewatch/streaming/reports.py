@@ -105,34 +105,51 @@ class RechargeReportStream:
 
     def _process(self, records: DataFrame, batch_id: int) -> None:
         usable = F.col("reason").isNull() & F.col("kind").isin(parse.NOTIFICATION, parse.REQUEST)
-        # One job counts both kinds of rows and fills the persisted batch.
-        flags = records.agg(
-            F.count_if(F.col("reason").isNotNull()).alias("rejects"),
-            F.count_if(usable).alias("usable"),
-        ).first()
-        writes = []
-        daily = minutes = None
-        if flags["usable"]:
-            spark = records.sparkSession
-            dim = enrich.prepare_dimension(
-                dimension.province_dimension(self.province_lines(spark)), self.broadcast_limit
+        valid_note = F.col("reason").isNull() & (F.col("kind") == parse.NOTIFICATION)
+        spark = records.sparkSession
+        state: dict = {}
+
+        def count_batch() -> None:
+            # One job counts both kinds of rows, lists the request days of the
+            # batch (a handful) and fills the persisted batch.
+            state["flags"] = records.agg(
+                F.count_if(F.col("reason").isNotNull()).alias("rejects"),
+                F.count_if(usable).alias("usable"),
+                F.collect_set(F.when(valid_note, parse.first_chars("request_id", 8))).alias("days"),
+            ).first()
+
+        def load_dimension() -> None:
+            lines = self.province_lines(spark)
+            state["dim"] = enrich.prepare_dimension(
+                dimension.province_dimension(lines), self.broadcast_limit
             )
+
+        self._run_all([count_batch, load_dimension])
+        flags = state["flags"]
+        tasks = []
+        if flags["rejects"]:
+            rejects = parse.rejected_records(records)
+            tasks.append(lambda: self.rejects.write(QUARANTINE, rejects, self.run_id, batch_id))
+        if flags["usable"]:
+            dim = state["dim"]
             f = facts.notification_facts(records)
             e = enrich.attach_prepared(f, dim)
             req = enrich.attach_prepared(facts.request_details(records), dim)
-            daily = reports.daily_kpis(f)
-            minutes = reports.minute_trend(f)
-            writes += [
+            writes = [
                 (HOUR_PROVINCE_FAILURES, reports.hourly_province_failures(e)),
                 (PROVINCE_VOLUME, reports.province_volume(e)),
                 (HOURLY_REVENUE, reports.hourly_revenue(f)),
                 (REQUEST_FAILURES, reports.request_failure_counts(req)),
             ]
-        tasks = [lambda t=t, df=df: self.write_partial(t, df, batch_id) for t, df in writes]
-        if flags["rejects"]:
-            tasks.append(lambda: self.rejects.write(QUARANTINE, parse.rejected_records(records), self.run_id, batch_id))
-        if daily is not None:
-            tasks.append(lambda: self._write_counters(daily, minutes, batch_id))
+            tasks += [lambda t=t, df=df: self.write_partial(t, df, batch_id) for t, df in writes]
+            if flags["days"]:
+                days = sorted(flags["days"])
+                daily = counters.daily_counters(reports.daily_kpis(f))
+                minutes = counters.minute_counters(reports.minute_trend(f))
+                tasks.append(lambda: self.daily_store.add(daily, self.run_id, batch_id, days))
+                tasks.append(
+                    lambda: self.minute_store.add(minutes, self.run_id, batch_id, [d + ":" for d in days])
+                )
         self._run_all(tasks)
 
     def _run_all(self, tasks) -> None:
@@ -143,15 +160,6 @@ class RechargeReportStream:
             for future in [pool.submit(task) for task in tasks]:
                 future.result()
 
-    def _write_counters(self, daily: DataFrame, minutes: DataFrame, batch_id: int) -> None:
-        """Absolute totals of the day and minute fields this batch touched."""
-        self._run_all(
-            [
-                lambda: self.daily_store.add(counters.daily_counters(daily), self.run_id, batch_id),
-                lambda: self.minute_store.add(counters.minute_counters(minutes), self.run_id, batch_id),
-            ]
-        )
-
     # Running the stream
 
     def start(
