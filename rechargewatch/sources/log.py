@@ -36,21 +36,20 @@ def read_log_table(spark: SparkSession, path: str, min_partitions: int | None =
     with no extra shuffle.
     """
     df = spark.read.parquet(path).select(*LOG_COLUMNS)
-    return spread(spark, df, min_partitions, ["kafka_partition", "kafka_offset"])
+    return spread(spark, df, min_partitions)
 
 
-def spread(
-    spark: SparkSession, df: DataFrame, min_partitions: int | None = None, keys: list[str] | None = None
-) -> DataFrame:
-    """``df`` repartitioned to ``min_partitions`` if it has fewer partitions.
+def spread(spark: SparkSession, df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` repartitioned round-robin to ``min_partitions`` if it has fewer.
 
-    With ``keys`` (nearly unique columns such as topic positions) rows are
-    hash-partitioned on them, which is deterministic on a retried task
-    without the local sort a round-robin repartition needs.
+    Round-robin rather than hashing on a key: replayed copies of one message
+    share every column, so no key could split them if they were a large
+    share of the rows.  Spark sorts each input partition first, so a retried
+    task sends the same rows to the same places.
     """
     want = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return df.repartition(want, *keys) if keys else df.repartition(want)
+        return df.repartition(want)
     return df
 
 
