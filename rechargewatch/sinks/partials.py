@@ -2,7 +2,8 @@
 
 ``ParquetPartials`` keeps each table as Parquet partitioned by ``(run_id,
 batch_id)`` and replaces a batch's partition when the batch is written
-again.  ``JdbcPartials`` appends to relational tables through Spark's JDBC
+again; committed batches can be compacted into totals (see
+``sinks.tables.compact``).  ``JdbcPartials`` appends to relational tables through Spark's JDBC
 writer and first deletes the rows the same batch may have written before a
 failure, so a replay leaves one copy; any SQL error fails the batch.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rechargewatch.sinks.tables import read_partials, write_batch_partition
+from rechargewatch.sinks.tables import compact, read_current, read_partials, write_batch_partition
 
 
 class ParquetPartials:
@@ -29,7 +30,13 @@ class ParquetPartials:
         write_batch_partition(df, self.path(table), run_id, batch_id)
 
     def read(self, spark: SparkSession, table: str, run_id: str | None = None) -> DataFrame:
-        return read_partials(spark, self.path(table), run_id)
+        """Rows of the table whose sums are its totals (compacted totals included)."""
+        if run_id is None:
+            return read_partials(spark, self.path(table))
+        return read_current(spark, self.path(table), run_id)
+
+    def compact(self, spark: SparkSession, table: str, keys, measures, run_id: str, committed_through: int) -> None:
+        compact(spark, self.path(table), keys, measures, run_id, committed_through)
 
 
 class JdbcPartials:
@@ -114,6 +121,10 @@ class JdbcPartials:
             return f"{field.name} DECIMAL({precision}, {field.dataType.scale})"
         return None
 
+    def compact(self, spark: SparkSession, table: str, keys, measures, run_id: str, committed_through: int) -> None:
+        """Not offered: Spark's JDBC writer cannot replace rows in one transaction."""
+        raise NotImplementedError("compaction of JDBC partial tables is not supported")
+
     def read(self, spark: SparkSession, table: str, run_id: str | None = None) -> DataFrame:
         reader = spark.read.format("jdbc").option("url", self.url).option("dbtable", table)
         for k, v in self.properties.items():

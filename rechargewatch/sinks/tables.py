@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,3 +51,72 @@ def sum_partials(partials: DataFrame, keys: list[str], measures: dict[str, str])
     return partials.groupBy(*keys).agg(
         *[F.sum(col).cast(typ).alias(col) for col, typ in measures.items()]
     )
+
+
+# Compaction
+#
+# Committed batches of a partial table are folded into a companion table of
+# totals, ``<path>_compacted``, partitioned by ``run_id`` and ``through`` (the
+# last batch folded in).  Readers take the totals with the largest
+# ``through`` plus the partial rows of later batches, so before and after a
+# compaction they see the same sums; the old partial files are left in place
+# for retention to remove.  Batches that could still be replayed (after the
+# last committed one) are never folded.
+
+
+def compacted_path(path: str) -> str:
+    return path.rstrip("/") + "_compacted"
+
+
+def _latest_through(spark: SparkSession, path: str, run_id: str) -> int | None:
+    try:
+        totals = spark.read.parquet(compacted_path(path))
+        totals.columns
+    except AnalysisException:
+        return None
+    return totals.where(F.col("run_id") == run_id).agg(F.max("through")).first()[0]
+
+
+def read_current(spark: SparkSession, path: str, run_id: str, through: int | None = None) -> DataFrame:
+    """Rows of a run whose sums equal the table's totals.
+
+    The latest compacted totals (as batch ``through``) plus the partial rows
+    of later batches, or all partial rows when nothing was compacted.
+    """
+    if through is None:
+        through = _latest_through(spark, path, run_id)
+    partials = read_partials(spark, path, run_id)
+    if through is None:
+        return partials
+    newer = partials.where(F.col("batch_id") > through)
+    totals = (
+        spark.read.parquet(compacted_path(path))
+        .where((F.col("run_id") == run_id) & (F.col("through") == through))
+        .withColumnRenamed("through", "batch_id")
+    )
+    return totals.select(*newer.columns).unionByName(newer)
+
+
+def compact(
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    measures: dict[str, str],
+    run_id: str,
+    committed_through: int,
+) -> None:
+    """Fold the committed batches (up to ``committed_through``) into totals.
+
+    Writing the same ``through`` again replaces that partition, so running a
+    compaction twice changes nothing.
+    """
+    current = read_current(spark, path, run_id).where(F.col("batch_id") <= committed_through)
+    totals = sum_partials(current, keys, measures).withColumns(
+        {"run_id": F.lit(run_id), "through": F.lit(int(committed_through)).cast("long")}
+    )
+    (
+        totals.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id", "through")
+        .parquet(compacted_path(path))
+    )

@@ -182,6 +182,16 @@ class RechargeReportStream:
             writer = writer.trigger(**trigger)
         return writer.start()
 
+    def compact(self, spark: SparkSession, committed_through: int, tables: list[str] | None = None) -> None:
+        """Fold batches up to ``committed_through`` of the report tables into totals.
+
+        Only committed batches may be folded: a later batch could still be
+        replayed.  Safe to run between batches or while the stream is stopped.
+        """
+        for table in tables or list(PARTIAL_LAYOUT):
+            keys, measures = PARTIAL_LAYOUT[table]
+            self.partials.compact(spark, table, keys, measures, self.run_id, committed_through)
+
     # Reading results back
 
     def totals(self, spark: SparkSession, table: str) -> DataFrame:

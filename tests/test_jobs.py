@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import canon_rows
 from rechargewatch.plans import jobs, strict
 from rechargewatch.plans import queries as q
-from rechargewatch.sinks.tables import write_batch_partition
+from rechargewatch.sinks.tables import compact, read_current, sum_partials, write_batch_partition
 
 
 def test_facts_by_day_round_trip_and_day_overwrite(spark, sf001, scratch_dir):
@@ -74,26 +74,28 @@ def test_strict_mode_stops_on_dirty_log(spark, sf001):
 
 def test_compaction_keeps_totals_and_is_idempotent(spark, scratch_dir):
     path = os.path.join(scratch_dir, "partials")
-    for batch, rows in enumerate([[("h1", 1, "1.50"), ("h2", 2, "0.00")], [("h1", 3, "2.25")], [("h2", 1, "9.00")]]):
+    batches = [[("h1", 1, "1.50"), ("h2", 2, "0.00")], [("h1", 3, "2.25")], [("h2", 1, "9.00")]]
+    for batch, rows in enumerate(batches):
         df = spark.createDataFrame(rows, "hour string, success_count long, amount string").withColumn(
             "amount", F.col("amount").cast("decimal(38,2)")
         )
-        write_batch_partition(df, path, "run", batch)
-    jobs.partials_view(spark, "compaction_test", path)
+        write_batch_partition(df, path, "run-a", batch)
     measures = {"success_count": "long", "amount": "decimal(38,2)"}
 
+    def current():
+        return read_current(spark, path, "run-a")
+
     def totals():
-        t = spark.table("compaction_test").groupBy("hour").agg(
-            F.sum("success_count").alias("s"), F.sum("amount").alias("a")
-        )
-        return canon_rows(t.collect())
+        return canon_rows(sum_partials(current(), ["hour"], measures).collect())
 
     before = totals()
-    jobs.compact_partials(spark, "compaction_test", ["hour"], measures, "run", 1, os.path.join(scratch_dir, "c1"))
+    compact(spark, path, ["hour"], measures, "run-a", 1)
     assert totals() == before
-    rows = spark.table("compaction_test").collect()
     # Batches 0 and 1 became one row per hour; batch 2 may still be replayed.
-    assert sorted((r["hour"], r["batch_id"]) for r in rows) == [("h1", 1), ("h2", 1), ("h2", 2)]
-    jobs.compact_partials(spark, "compaction_test", ["hour"], measures, "run", 1, os.path.join(scratch_dir, "c2"))
+    assert sorted((r["hour"], r["batch_id"]) for r in current().collect()) == [("h1", 1), ("h2", 1), ("h2", 2)]
+    compact(spark, path, ["hour"], measures, "run-a", 1)
+    assert totals() == before
+    assert current().count() == 3
+    compact(spark, path, ["hour"], measures, "run-a", 2)
     assert totals() == before
-    assert len(spark.table("compaction_test").collect()) == 3
+    assert sorted((r["hour"], r["batch_id"]) for r in current().collect()) == [("h1", 2), ("h2", 2)]

@@ -197,3 +197,24 @@ def test_batches_without_usable_records_write_no_reports(spark, scratch_dir):
     reject_batch = [b for b, n in progress.items() if n == len(EXTRA)]
     assert written == set(usable_batch)
     assert quarantined == set(reject_batch)
+
+
+def test_compaction_between_runs_keeps_totals(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    land(spark, landing, BATCHES[:2])
+    stream, query = run_reports(spark, scratch_dir)
+    query.awaitTermination()
+    stream.compact(spark, query.lastProgress["batchId"])
+    offset = sum(len(b) for b in BATCHES[:2])
+    for values in BATCHES[2:]:
+        spark.createDataFrame(log_rows(values, first_offset=offset), LOG_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(landing)
+        offset += len(values)
+    stream, query = run_reports(spark, scratch_dir)
+    query.awaitTermination()
+    _, f, e = batch_reports(spark)
+    assert canon_rows(stream.hourly_revenue(spark).collect()) == canon_rows(reports.hourly_revenue(f).collect())
+    assert canon_rows(stream.totals(spark, report_stream.PROVINCE_VOLUME).collect()) == canon_rows(
+        reports.province_volume(e).collect()
+    )
