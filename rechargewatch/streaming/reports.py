@@ -28,6 +28,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -197,7 +198,14 @@ class RechargeReportStream:
     def totals(self, spark: SparkSession, table: str) -> DataFrame:
         """A partial table of this run summed over its batches."""
         keys, measures = PARTIAL_LAYOUT[table]
-        return sum_partials(self.partials.read(spark, table, self.run_id), keys, measures)
+        try:
+            rows = self.partials.read(spark, table, self.run_id)
+            rows.columns
+        except AnalysisException:
+            # No batch has written the table yet.
+            schema = ", ".join([f"{k} string" for k in keys] + [f"{c} {t}" for c, t in measures.items()])
+            return spark.createDataFrame([], schema)
+        return sum_partials(rows, keys, measures)
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
         """Daily totals as stored in the daily counter store."""
@@ -207,7 +215,12 @@ class RechargeReportStream:
         return self.minute_store.read(spark, self.run_id)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        rows = self.rejects.read(spark, QUARANTINE, self.run_id)
+        try:
+            rows = self.rejects.read(spark, QUARANTINE, self.run_id)
+            rows.columns
+        except AnalysisException:
+            schema = "kafka_partition int, kafka_offset bigint, reason string, value string"
+            return spark.createDataFrame([], schema)
         return rows.select("kafka_partition", "kafka_offset", "reason", "value")
 
     def request_failure_rate(self, spark: SparkSession) -> DataFrame:

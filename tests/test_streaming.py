@@ -218,3 +218,11 @@ def test_compaction_between_runs_keeps_totals(spark, scratch_dir):
     assert canon_rows(stream.totals(spark, report_stream.PROVINCE_VOLUME).collect()) == canon_rows(
         reports.province_volume(e).collect()
     )
+
+
+def test_reading_before_any_batch_gives_empty_reports(spark, scratch_dir):
+    stream = report_stream.RechargeReportStream(os.path.join(scratch_dir, "out"), lambda s: dimension_frame(s))
+    stream.run_id = "run-empty"
+    assert stream.quarantine(spark).count() == 0
+    assert stream.totals(spark, report_stream.HOURLY_REVENUE).columns == ["hour", "success_count", "amount"]
+    assert stream.daily_totals(spark).count() == 0
