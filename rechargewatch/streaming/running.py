@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rechargewatch.operators import counters, facts, parse, reports
+from rechargewatch.operators import counters, facts, offsets, parse, reports
 from rechargewatch.sinks.tables import run_id_for
 
 
@@ -53,3 +53,28 @@ def start_daily_counters(log_stream: DataFrame, store, checkpoint_location: str,
 def start_minute_counters(log_stream: DataFrame, store, checkpoint_location: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the per-day minute hashes current from the log stream."""
     return _start(minute_totals_stream(log_stream), counters.minute_counters, store, checkpoint_location, trigger)
+
+
+def resumed_log(log_stream: DataFrame, positions: DataFrame, group_id: str) -> DataFrame:
+    """The log stream from a consumer group's saved positions on.
+
+    A stream-static join with the group's latest positions (one row per
+    partition, broadcast after a size check) drops messages before the saved
+    offset of each saved partition; partitions the group never saved are
+    read from the start.  With Kafka, ``operators.offsets.starting_offsets``
+    gives the same positions as ``startingOffsets`` so the messages are not
+    read at all.
+    """
+    return offsets.messages_from_positions(log_stream, positions, group_id)
+
+
+def start_resumed_daily_counters(
+    log_stream: DataFrame,
+    positions: DataFrame,
+    group_id: str,
+    store,
+    checkpoint_location: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Daily counters over the log from ``group_id``'s saved positions on."""
+    return start_daily_counters(resumed_log(log_stream, positions, group_id), store, checkpoint_location, trigger)
