@@ -85,10 +85,12 @@ class ParquetCounterStore:
         """Current value of every counter: the one from its latest batch."""
         schema = f"field string, value {self.value_type}, key string, run_id string, batch_id long"
         try:
-            rows = spark.read.schema(schema).parquet(self.path)
-            rows.columns
+            spark.read.parquet(self.path).columns
         except AnalysisException:
+            # Nothing stored yet.
             return spark.createDataFrame([], f"key string, field string, value {self.value_type}")
+        # The declared schema keeps partition values such as 20260512 text.
+        rows = spark.read.schema(schema).parquet(self.path)
         if run_id is not None:
             rows = rows.where(F.col("run_id") == run_id)
         if before_batch is not None:
