@@ -1,9 +1,9 @@
 """Command line: run the report stream.
 
     python -m rechargewatch.streaming --kafka broker:9092 --topic recharge-events \\
-        --provinces /dim/city.txt --out /reports --checkpoint /checkpoints/reports
+        --provinces /dim/provinces.txt --out /reports --checkpoint /checkpoints/reports
 
-    python -m rechargewatch.streaming --landing /landing --provinces /dim/city.txt \\
+    python -m rechargewatch.streaming --landing /landing --provinces /dim/provinces.txt \\
         --out /reports --checkpoint /checkpoints/reports --once
 
 ``--landing`` reads topic-dump Parquet files as they land instead of Kafka.

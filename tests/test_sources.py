@@ -24,7 +24,7 @@ def test_json_lines_file(spark, scratch_dir):
 
 
 def test_province_text_file(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "city.txt")
+    path = os.path.join(scratch_dir, "provinces.txt")
     with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write("100 Beijing\n\n200\tGuangdong extra\r\n  210 上海  \n150\n")
     lines = read_province_text(spark, path)
