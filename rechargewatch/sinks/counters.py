@@ -12,6 +12,10 @@ batch touched (a handful of days) are listed as a filter on the ``key``
 partition column, so the read is pruned to their partitions; an unusually
 wide batch falls back to a semi-join.
 
+``compact`` folds the committed batches into a companion table holding the
+latest value of every field, which reads combine with later batches, so the
+files a read lists stop growing with the batch count.
+
 ``RedisCounterStore`` writes absolute values as ``HSET`` calls, one pipeline
 per task, when a Redis client library is installed.
 """
@@ -93,6 +97,15 @@ class ParquetCounterStore:
         rows = spark.read.schema(schema).parquet(self.path)
         if run_id is not None:
             rows = rows.where(F.col("run_id") == run_id)
+            through = self._latest_through(spark, run_id, before_batch)
+            if through is not None:
+                compacted = spark.read.schema(
+                    f"field string, value {self.value_type}, key string, run_id string, through long"
+                ).parquet(self.compacted_path)
+                compacted = compacted.where(
+                    (F.col("run_id") == run_id) & (F.col("through") == through)
+                ).withColumnRenamed("through", "batch_id")
+                rows = compacted.unionByName(rows.where(F.col("batch_id") > through))
         if before_batch is not None:
             rows = rows.where(F.col("batch_id") < before_batch)
         if key_list is not None:
@@ -103,6 +116,46 @@ class ParquetCounterStore:
             F.max_by("value", "batch_id").cast(self.value_type).alias("value")
         )
 
+    # Compaction: the latest value of every field up to a committed batch,
+    # kept in a companion table that reads combine with later batches.
+
+    @property
+    def compacted_path(self) -> str:
+        return self.path.rstrip("/") + "_compacted"
+
+    def _latest_through(self, spark: SparkSession, run_id: str, before_batch: int | None) -> int | None:
+        try:
+            compacted = spark.read.parquet(self.compacted_path)
+            compacted.columns
+        except AnalysisException:
+            return None
+        cond = F.col("run_id") == run_id
+        if before_batch is not None:
+            cond = cond & (F.col("through") < before_batch)
+        return compacted.where(cond).agg(F.max("through")).first()[0]
+
+    def compact(self, spark: SparkSession, run_id: str, committed_through: int) -> None:
+        """Fold batches up to ``committed_through`` into one value per field.
+
+        Only committed batches may be folded; compacting again with the same
+        batch rewrites the same partition and changes nothing.
+        """
+        latest = self.read(spark, run_id, before_batch=committed_through + 1)
+        out = latest.select(
+            "field",
+            "value",
+            "key",
+            F.lit(run_id).alias("run_id"),
+            F.lit(int(committed_through)).cast("long").alias("through"),
+        )
+        (
+            out.hint("rebalance", "key")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("key", "run_id", "through")
+            .parquet(self.compacted_path)
+        )
+
 
 class RedisCounterStore:
     """Counters as Redis hashes (``HSET key field value``)."""

@@ -184,7 +184,8 @@ class RechargeReportStream:
         return writer.start()
 
     def compact(self, spark: SparkSession, committed_through: int, tables: list[str] | None = None) -> None:
-        """Fold batches up to ``committed_through`` of the report tables into totals.
+        """Fold batches up to ``committed_through`` of the report tables (and,
+        when no tables are named, the counter stores) into totals.
 
         Only committed batches may be folded: a later batch could still be
         replayed.  Safe to run between batches or while the stream is stopped.
@@ -192,6 +193,10 @@ class RechargeReportStream:
         for table in tables or list(PARTIAL_LAYOUT):
             keys, measures = PARTIAL_LAYOUT[table]
             self.partials.compact(spark, table, keys, measures, self.run_id, committed_through)
+        if tables is None:
+            for store in (self.daily_store, self.minute_store):
+                if hasattr(store, "compact"):
+                    store.compact(spark, self.run_id, committed_through)
 
     # Reading results back
 

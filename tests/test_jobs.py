@@ -99,3 +99,28 @@ def test_compaction_keeps_totals_and_is_idempotent(spark, scratch_dir):
     compact(spark, path, ["hour"], measures, "run-a", 2)
     assert totals() == before
     assert sorted((r["hour"], r["batch_id"]) for r in current().collect()) == [("h1", 2), ("h2", 2)]
+
+
+def test_counter_store_add_and_compact(spark, scratch_dir):
+    from rechargewatch.sinks.counters import ParquetCounterStore
+
+    store = ParquetCounterStore(os.path.join(scratch_dir, "counters"), "long")
+    deltas = [
+        [("20260501:", "202605010000", 1), ("20260502:", "202605020101", 2)],
+        [("20260501:", "202605010000", 3)],
+        [("20260502:", "202605020101", 4), ("20260502:", "202605020102", 5)],
+    ]
+    for batch, rows in enumerate(deltas):
+        df = spark.createDataFrame(rows, "key string, field string, value long")
+        store.add(df, "run-a", batch)
+    want = [("20260501:", "202605010000", 4), ("20260502:", "202605020101", 6), ("20260502:", "202605020102", 5)]
+    assert sorted(tuple(r) for r in store.read(spark, "run-a").collect()) == want
+    store.compact(spark, "run-a", 1)
+    store.compact(spark, "run-a", 1)
+    assert sorted(tuple(r) for r in store.read(spark, "run-a").collect()) == want
+    # Replaying batch 2 after compaction still adds to the values of batch 1.
+    df = spark.createDataFrame(deltas[2], "key string, field string, value long")
+    store.add(df, "run-a", 2)
+    assert sorted(tuple(r) for r in store.read(spark, "run-a").collect()) == want
+    store.compact(spark, "run-a", 2)
+    assert sorted(tuple(r) for r in store.read(spark, "run-a").collect()) == want
