@@ -169,3 +169,22 @@ def test_one_decimal_ratio_is_exact_half_up(spark):
         assert r["r"] == f"{tenths // 10}.{tenths % 10}"
     got = {(r["n"], r["d"]): r["r"] for r in df.collect()}
     assert got[(1, 4)] == "0.3" and got[(7, 20)] == "0.4" and got[(1, 1)] == "1.0" and got[(0, 5)] == "0.0"
+
+
+def test_arrival_day_is_utc_in_any_session_zone(spark):
+    import datetime as dt
+
+    from rechargewatch.operators import analytics
+    from rechargewatch.sources.log import LOG_SCHEMA
+
+    # 23:30 UTC on 1 May is already 2 May in Shanghai and still 1 May in Los Angeles.
+    ts = dt.datetime(2026, 5, 1, 23, 30, tzinfo=dt.timezone.utc)
+    rows = [("recharge-events", 0, 1, ts, note())]
+    days = set()
+    for zone in ("UTC", "Asia/Shanghai", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        log = spark.createDataFrame(rows, LOG_SCHEMA)
+        out = analytics.service_mix_by_day(parse.classify_log(log)).collect()
+        days.add(out[0]["arrival_day"])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert days == {dt.date(2026, 5, 1)}
