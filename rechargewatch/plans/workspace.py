@@ -1,9 +1,9 @@
 """Where jobs keep their own tables and checkpoints when not told otherwise.
 
 The base is the shared folder the cluster names in ``spark.checkpoint.dir``
-(read from the session).  Only when the session has none -- a local run or
-a test -- is a local temporary folder created and registered as the
-checkpoint directory.
+(read from the session).  Only a local session without one gets a temporary
+folder, registered as its checkpoint directory; on a cluster, where machines
+do not share such folders, a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ def checkpoint_base(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = tempfile.mkdtemp(prefix="rechargewatch-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base
