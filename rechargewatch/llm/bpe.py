@@ -23,11 +23,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rechargewatch.llm.packing import bind, expand, squeeze, unbind
+
 GPT_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The white space of the split pattern.  No match of the pattern reaches from
@@ -37,15 +38,10 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 PACKED = "chunk long, part int, docs binary, places binary, words array<binary>, ids binary"
-ZSTD = pa.Codec("zstd")
-
-
-def read_ranks(spark: SparkSession, path: str) -> bytes:
-    """A rank file: one base-64 token and its id on each line."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
+    """A rank file: one base-64 token and its id on each line."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
@@ -56,32 +52,6 @@ def encoder(content: bytes, split: str) -> Callable[[str], list[int]]:
     return tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=parse_ranks(content), special_tokens={}).encode_ordinary
 
 
-def squeeze(values: np.ndarray | list, kind: str) -> bytes:
-    """Numbers as compressed bytes, with their count and equal bytes together."""
-    numbers = np.ascontiguousarray(values, dtype=kind)
-    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + ZSTD.compress(planes, asbytes=True)
-
-
-def expand(data: bytes, kind: str) -> np.ndarray:
-    planes = np.frombuffer(ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
-def bind(parts: list[bytes]) -> bytes:
-    """Byte strings in one, each after its length."""
-    return b"".join(len(x).to_bytes(8, "little") + x for x in parts)
-
-
-def unbind(data: bytes) -> list[bytes]:
-    parts, at = [], 0
-    while at < len(data):
-        size = int.from_bytes(data[at : at + 8], "little")
-        parts.append(data[at + 8 : at + 8 + size])
-        at += 8 + size
-    return parts
-
-
 def pack_documents(batches: Iterator[pd.DataFrame], parts: int, chunk_chars: int) -> Iterator[pd.DataFrame]:
     """Chunks of documents: one row with their ids and word positions, and
     rows with the distinct words of each hash part."""

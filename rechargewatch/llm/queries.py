@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rechargewatch.llm import bpe, language, secrets, simhash, token_files, toxicity
+from rechargewatch.llm import bpe, decontamination, language, licenses, secrets, simhash, substrings, token_files, toxicity, vectors
 from rechargewatch.plans.workspace import work_dir
 
 BYTE_BPE = "byte_bpe_multi_50k.tiktoken"
@@ -24,9 +24,10 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def tokenizer_file(name: str) -> str:
+def read_tokenizer(name: str) -> bytes:
     """A file of the tokenizer folder, which the environment names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
 
 
 def held_out(doc_id: Column) -> Column:
@@ -51,8 +52,7 @@ def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the token files of all documents and describe each document from them."""
     path = work_dir(spark, "token-files")
-    with open(tokenizer_file(WORD_BPE), encoding="utf-8") as f:
-        token_files.write_token_files(table(spark, base_dir, "documents"), path, f.read(), END_ID)
+    token_files.write_token_files(table(spark, base_dir, "documents"), path, read_tokenizer(WORD_BPE).decode(), END_ID)
     docs = token_files.read_token_files(spark, path)
     return docs.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
@@ -73,8 +73,7 @@ def language_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
-    with open(tokenizer_file(BYTE_BPE), "rb") as f:
-        ranks = f.read()
+    ranks = read_tokenizer(BYTE_BPE)
     ids = bpe.encode_documents(table(spark, base_dir, "documents"), ranks)
     return ids.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(bpe.decode_ids(F.col("ids"), ranks, spark), 256).alias("decoded_sha256")
@@ -89,3 +88,41 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), index).alias("found"))
     score = F.col("found.score")
     return scored.select("doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), F.col("found.neighbours").alias("nearest_examples"))
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place."""
+    docs = table(spark, base_dir, "documents")
+    found = decontamination.benchmark_leaks(docs, table(spark, base_dir, "benchmark"))
+    return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    found = substrings.remove_repeated_passages(table(spark, base_dir, "documents"), window=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vector_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    found = vectors.similar_vectors(table(spark, base_dir, "embeddings"), cosine=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licenses named in every document, and the places of common phrases."""
+    words = table(spark, base_dir, "documents").select("doc_id", licenses.spaced_words(F.col("text")).alias("words"))
+    places = [licenses.phrase_places(F.col("words"), phrase).alias(label) for phrase, label in licenses.PHRASES.items()]
+    found = words.select("doc_id", (licenses.count_spaces(F.col("words")) - 1).alias("n_words"), *places, licenses.detect(F.col("words")).alias("found"))
+    labels = list(licenses.PHRASES.values())
+    held = F.array_compact(F.array(*[F.when(F.col(f"`{x}`").isNotNull(), x) for x in labels]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        sum((F.coalesce(F.col(f"`{x}`.n"), F.lit(0)) for x in labels), F.lit(0)).cast("long").alias("n_base"),
+        F.least(*[F.col(f"`{x}`.first") for x in labels]).alias("first_word"),
+        F.greatest(*[F.col(f"`{x}`.last") for x in labels]).alias("last_word"),
+        F.array_join(F.array_sort(held), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(held, F.col("found.labels"))), ",").alias("labels"),
+        F.when(F.size(held) > 0, F.greatest(F.col("found.score"), F.lit(0.9))).otherwise(F.col("found.score")).alias("score"),
+    )
