@@ -41,9 +41,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, for which decoding gives the text back."""
-    ranks = read_tokenizer(BYTE_BPE)
-    ids = bpe.encode_documents(docs, ranks)
-    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2(bpe.decode_ids(F.col("ids"), ranks, spark), 256).alias("text_sha256"))
+    ids = bpe.encode_documents(docs, read_tokenizer(BYTE_BPE), decode=True)
+    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
 STAGES = [

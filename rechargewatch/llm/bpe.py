@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rechargewatch.llm.packing import bind, expand, squeeze, unbind
+from rechargewatch.llm.packing import bind, deflate, expand, inflate, squeeze, unbind
 
 GPT_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,7 +37,7 @@ GPT_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
-PACKED = "chunk long, part int, docs binary, places binary, words array<binary>, ids binary"
+PACKED = "chunk long, part int, docs binary, places binary, words binary, ids binary"
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -45,6 +45,12 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+def decoder(content: bytes) -> Callable[[bytes], bytes]:
+    """The bytes that little-endian 32-bit token ids stand for."""
+    table = {rank: token for token, rank in parse_ranks(content).items()}
+    return lambda ids: b"".join([table[i] for i in np.frombuffer(ids, dtype="<u4").tolist()])
+
+
 @lru_cache(maxsize=2)
 def encoder(content: bytes, split: str) -> Callable[[str], list[int]]:
     import tiktoken
@@ -70,7 +76,7 @@ def pack_documents(batches: Iterator[pd.DataFrame], parts: int, chunk_chars: int
         head.append(squeeze(routes, "<u4"))
         return pd.DataFrame(
             [(chunk, -1, bind(head), squeeze(np.concatenate(places), "<u4"), None, None)]
-            + [(chunk, part, None, None, own, None) for part, own in enumerate(dealt) if own],
+            + [(chunk, part, None, None, bind([squeeze([len(w) for w in own], "<u4"), deflate(b"".join(own))]), None) for part, own in enumerate(dealt) if own],
             columns=["chunk", "part", "docs", "places", "words", "ids"],
         )
 
@@ -101,7 +107,9 @@ def encode_words(batches: Iterator[pd.DataFrame], ranks: bytes, split: str) -> I
                 out.append(None)
                 continue
             ids = []
-            for w in words:
+            lengths, joined = unbind(words)
+            ends, joined = np.cumsum(expand(lengths, "<u4"), dtype=np.int64).tolist(), inflate(joined)
+            for w in (joined[i:j] for i, j in zip([0, *ends], ends, strict=False)):
                 if (known := done.get(w)) is None:
                     known = done[w] = np.array(encode(w.decode()), dtype="<u4").tobytes()
                 ids.append(known)
@@ -109,8 +117,9 @@ def encode_words(batches: Iterator[pd.DataFrame], ranks: bytes, split: str) -> I
         yield batch.assign(ids=out, words=None)
 
 
-def join_documents(chunk: pd.DataFrame) -> pd.DataFrame:
-    """(id, ids) of the documents of one chunk, from all its rows."""
+def join_documents(chunk: pd.DataFrame, decode: Callable[[bytes], bytes] | None) -> pd.DataFrame:
+    """(id, ids) of the documents of one chunk, from all its rows, and the
+    bytes that ``decode`` makes of the ids."""
     head = chunk[chunk["part"] < 0].iloc[0]
     docs, known, sizes, routes = (expand(x, kind) for x, kind in zip(unbind(head["docs"]), ("<i8", "u1", "<u4", "<u4"), strict=True))
     words: list[bytes] = [b""] * len(routes)
@@ -125,12 +134,14 @@ def join_documents(chunk: pd.DataFrame) -> pd.DataFrame:
     for size in sizes.tolist():
         ids.append(b"".join([words[i] for i in places[at : at + size].tolist()]))
         at += size
-    return pd.DataFrame({"id": pd.arrays.IntegerArray(docs, known == 0), "ids": ids})
+    table = pd.DataFrame({"id": pd.arrays.IntegerArray(docs, known == 0), "ids": ids})
+    return table.assign(decoded=[decode(x) for x in ids]) if decode else table
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", split: str = GPT_SPLIT, chunk_chars: int = 16_000_000) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", split: str = GPT_SPLIT, decode: bool = False, chunk_chars: int = 16_000_000) -> DataFrame:
     """(id, ids) for every row of ``docs``: its token ids as little-endian
-    unsigned 32-bit integers, without special tokens.
+    unsigned 32-bit integers, without special tokens.  With ``decode`` also
+    ``decoded``, the bytes that these ids stand for.
 
     Null texts have no tokens, like empty ones.  Rows are kept as they are,
     repeated and null ids included.  ``chunk_chars`` bounds what one task
@@ -143,7 +154,11 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     # The rows of a hash part meet; those with positions go anywhere.
     dealt = packed.repartition(parts, F.when(F.col("part") < 0, F.col("chunk")).otherwise(F.col("part").cast("long")))
     encoded = dealt.mapInPandas(lambda b: encode_words(b, table.value, split), PACKED)
-    return encoded.groupBy("chunk").applyInPandas(join_documents, "id long, ids binary").withColumnRenamed("id", id_col)
+
+    def join(chunk: pd.DataFrame) -> pd.DataFrame:
+        return join_documents(chunk, decoder(table.value) if decode else None)
+
+    return encoded.groupBy("chunk").applyInPandas(join, "id long, ids binary" + ", decoded binary" * decode).withColumnRenamed("id", id_col)
 
 
 def decode_ids(ids: Column, ranks: bytes, spark: SparkSession) -> Column:
@@ -151,8 +166,8 @@ def decode_ids(ids: Column, ranks: bytes, spark: SparkSession) -> Column:
     content = spark.sparkContext.broadcast(ranks)
 
     def batches(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = {rank: token for token, rank in parse_ranks(content.value).items()}
+        decode = decoder(content.value)
         for rows in series:
-            yield pd.Series([None if r is None else b"".join([table[i] for i in np.frombuffer(r, dtype="<u4").tolist()]) for r in rows], dtype=object)
+            yield pd.Series([None if r is None else decode(r) for r in rows], dtype=object)
 
     return F.pandas_udf(batches, "binary")(ids)

@@ -73,10 +73,9 @@ def language_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
-    ranks = read_tokenizer(BYTE_BPE)
-    ids = bpe.encode_documents(table(spark, base_dir, "documents"), ranks)
+    ids = bpe.encode_documents(table(spark, base_dir, "documents"), read_tokenizer(BYTE_BPE), decode=True)
     return ids.select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(bpe.decode_ids(F.col("ids"), ranks, spark), 256).alias("decoded_sha256")
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
