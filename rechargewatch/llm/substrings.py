@@ -127,7 +127,7 @@ def factor_chunk(chunk: pd.DataFrame, window: int) -> pd.DataFrame:
     return table.astype({"id": "Int64"})
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, chunk_bytes: int = 16_000_000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, chunk_bytes: int = 6_000_000) -> DataFrame:
     """(id, kept_text, n_words, n_removed) for every row of ``docs``.
 
     A word goes if some ``window`` words in a row that cover it also stand in
