@@ -46,7 +46,7 @@ def load_tokenizer(content: str):
 class WordEncoder:
     """Encodes texts word by word and remembers the words it has seen."""
 
-    def __init__(self, content: str, remember: int = 1_500_000):
+    def __init__(self, content: str, remember: int = 500_000):
         self.tokenizer, self.known = load_tokenizer(content)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         suffix = self.tokenizer.model.end_of_word_suffix
@@ -127,7 +127,7 @@ def pack_blocks(batches: Iterator[pd.DataFrame], content: str, end_id: int, bloc
         yield row()
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 1 << 20) -> None:
     """Encode every text and write the ids in ascending document order.
 
     ``tokenizer`` is the JSON text of a tokenizer that drops white space.
@@ -138,7 +138,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
     blocks = ordered.mapInPandas(lambda b: pack_blocks(b, shared.value, end_id, block_bytes), BLOCKS)
-    blocks.write.option("compression", "zstd").parquet(path)
+    blocks.write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path)
 
 
 def block_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
