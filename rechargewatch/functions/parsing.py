@@ -2,9 +2,10 @@
 
 Each message body is one JSON object.  Every field is declared as a nullable
 string and typed afterwards, so a JSON number arrives as its text and a
-missing field or JSON null arrives as null.  A malformed body (invalid JSON,
-``null``, an array, a bare scalar, an empty string) is detected through the
-corrupt-record column of ``from_json``.
+missing field or JSON null arrives as null.  The body is parsed as one member
+of an enclosing object, so that text after it makes the whole invalid; a
+malformed body (invalid JSON, ``null``, an array, a bare scalar, an empty
+string) shows in the corrupt-record column or in a missing second member.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ BODY_FIELDS = {
 MALFORMED_FIELD = "_malformed_body"
 
 BODY_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in BODY_FIELDS]
-    + [T.StructField(MALFORMED_FIELD, T.StringType(), True)]
+    [
+        T.StructField("body", T.StructType([T.StructField(name, T.StringType(), True) for name in BODY_FIELDS]), True),
+        T.StructField("end", T.IntegerType(), True),
+        T.StructField(MALFORMED_FIELD, T.StringType(), True),
+    ]
 )
 
 # Service names, compared ignoring case (white space is significant).
@@ -42,19 +46,37 @@ SUCCESS_CODE = "0000"
 MONEY = T.DecimalType(18, 2)
 TOTAL_MONEY = T.DecimalType(38, 2)
 
-_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+# How the parser renders a JSON number that isn't a plain integer.
+_RENDERED_NUMBER = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
 
 
 def parse_body(value: Column) -> Column:
-    """Struct of the body fields as text plus a corrupt-record marker."""
-    return F.from_json(
-        value, BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_FIELD}
-    )
+    """Struct of ``body`` (its fields as text) and the marks of a valid one."""
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": MALFORMED_FIELD,
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
+    return F.from_json(F.concat(F.lit('{"body":'), value, F.lit(',"end":1}')), BODY_SCHEMA, options)
+
+
+def field_text(value: Column, parsed: Column, name: str) -> Column:
+    """Text of one body field: a string's text, or a number as it was written.
+
+    The parser renders ``50.00`` as ``50.0`` and ``0.0001`` as ``1.0E-4``, so
+    the digits of such numbers are taken from the message itself.
+    """
+    text = parsed["body"][name]
+    written = F.regexp_extract(value, f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == text.try_cast("double")
+    return F.when(text.rlike(_RENDERED_NUMBER) & same, written).otherwise(text)
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the parsed body is a JSON object (not null, not corrupt)."""
-    return body.isNotNull() & body[MALFORMED_FIELD].isNull()
+    """True when the parsed body is one whole JSON object."""
+    return F.coalesce(body["body"].isNotNull() & (body["end"] == 1) & body[MALFORMED_FIELD].isNull(), F.lit(False))
 
 
 def money_from_text(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rechargewatch.functions.parsing import TOTAL_MONEY, epoch_millis, utc_date
-from rechargewatch.operators.parse import first_chars
+from rechargewatch.operators.parse import NOTIFICATION, REQUEST, first_chars
 
 HOUR_MS = 3_600_000
 
@@ -116,33 +116,42 @@ def duplicate_request_ids(facts: DataFrame) -> DataFrame:
     )
 
 
-def notified_ids(facts: DataFrame) -> DataFrame:
-    """Distinct notified request ids with whether any notification succeeded.
-
-    Aggregated before any join so the join side holds one row per id.
-    """
-    return facts.groupBy("request_id").agg(F.max(F.col("is_success")).alias("any_success"))
-
-
 def unnotified_requests(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Valid requests whose id no valid notification carries (repeats kept)."""
-    ids = notified_ids(facts).select("request_id")
-    return requests.join(ids, "request_id", "left_anti").select(
+    # Plain ids: Spark can split an id that many notifications carry, which it
+    # cannot do above an aggregate.
+    return requests.join(facts.select("request_id"), "request_id", "left_anti").select(
         "request_id", "province_code", "hour", "should_fee"
     )
 
 
-def request_notify_funnel(enriched_requests: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per province: requests, requests notified, requests notified successfully."""
-    ids = notified_ids(facts)
-    joined = enriched_requests.join(ids, "request_id", "left")
-    return joined.groupBy("province").agg(
-        F.count(F.lit(1)).alias("request_count"),
-        F.count(F.col("any_success")).alias("notified_count"),
-        F.count_if(F.col("any_success")).alias("success_notified_count"),
+def requests_by_code_and_outcome(records: DataFrame) -> DataFrame:
+    """``province_code``, ``request_count``, ``notified_count`` and
+    ``success_notified_count`` of valid requests.
+
+    Records are first counted per id, kind and code, so an id that a large
+    part of the log carries is a few rows by the time requests meet the
+    notifications of their id.
+    """
+    is_request = F.col("kind") == REQUEST
+    usable = records.where(F.col("reason").isNull() & F.col("kind").isin(REQUEST, NOTIFICATION))
+    counted = usable.groupBy("request_id", is_request.alias("is_request"), F.when(is_request, F.col("province_code")).alias("province_code")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("is_success") & ~is_request).alias("success")
+    )
+    own = Window.partitionBy("request_id")
+    matched = counted.withColumns({"notified": F.max(~F.col("is_request")).over(own), "any_success": F.max("success").over(own)}).where("is_request")
+    return matched.groupBy("province_code").agg(
+        F.sum("n").alias("request_count"),
+        F.sum(F.when(F.col("notified"), F.col("n")).otherwise(0)).alias("notified_count"),
+        F.sum(F.when(F.col("any_success"), F.col("n")).otherwise(0)).alias("success_notified_count"),
     )
 
 
+def request_notify_funnel(enriched_codes: DataFrame) -> DataFrame:
+    """Per province: requests, requests notified, requests notified successfully."""
+    return enriched_codes.groupBy("province").agg(*[F.sum(c).alias(c) for c in ("request_count", "notified_count", "success_notified_count")])
+
+
 def request_amount_by_province_day(enriched_requests: DataFrame) -> DataFrame:
     """Requests and requested value per (request day, province name)."""
     return enriched_requests.groupBy(first_chars("request_id", 8).alias("day"), "province").agg(
@@ -194,25 +203,14 @@ def cumulative_daily_kpis(kpis: DataFrame) -> DataFrame:
 def day_over_day_orders(daily_volume: DataFrame) -> DataFrame:
     """Orders per (day, province) against the previous calendar day.
 
-    The previous day is found by an equi-join on the shifted date, so a gap
-    in the data gives 0 rather than the last day present.
+    The previous row of the province counts only if it is the day before, so a
+    gap in the data gives 0 rather than the last day present.
     """
-    prev = daily_volume.select(
-        F.date_format(F.date_add(F.to_date("day", "yyyyMMdd"), 1), "yyyyMMdd").alias("day"),
-        "province",
-        F.col("order_count").alias("prev_day_order_count"),
-    )
-    joined = daily_volume.select("day", "province", "order_count").join(
-        prev, ["day", "province"], "left"
-    )
-    prev_count = F.coalesce(F.col("prev_day_order_count"), F.lit(0)).cast("long")
-    return joined.select(
-        "day",
-        "province",
-        "order_count",
-        prev_count.alias("prev_day_order_count"),
-        (F.col("order_count") - prev_count).alias("change"),
-    )
+    before = Window.partitionBy("province").orderBy("day")
+    adjacent = F.date_add(F.to_date(F.lag("day").over(before), "yyyyMMdd"), 1) == F.to_date("day", "yyyyMMdd")
+    prev_count = F.when(adjacent, F.lag("order_count").over(before)).otherwise(0).cast("long")
+    found = daily_volume.select("day", "province", "order_count", prev_count.alias("prev_day_order_count"))
+    return found.withColumn("change", F.col("order_count") - F.col("prev_day_order_count"))
 
 
 def hourly_success_rate(facts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rechargewatch.operators.dimension import UNKNOWN
+from rechargewatch.operators.parse import NOTIFICATION, REQUEST
 
 # Largest dimension (rows) that is broadcast to every executor.
 DEFAULT_BROADCAST_LIMIT = 1_000_000
@@ -56,25 +57,23 @@ def attach_province(
 
 
 def unknown_province_codes(
-    notes: DataFrame, requests: DataFrame, dimension: DataFrame,
+    records: DataFrame,
+    dimension: DataFrame,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Codes the dimension cannot name, with notification and request counts.
 
-    A null code stands for a missing one and ``''`` for an empty one.  Both
-    sides are aggregated by code before the anti join, so only distinct codes
-    meet the dimension.
+    A null code stands for a missing one and ``''`` for an empty one.  Valid
+    records are counted by code first, so only distinct codes meet the
+    dimension.  Its names are read too, so a code with two names is an error
+    here as elsewhere.
     """
-    n = notes.groupBy(F.col("province_code").alias("n_code")).agg(
-        F.count(F.lit(1)).alias("notification_count")
-    )
-    r = requests.groupBy(F.col("province_code").alias("r_code")).agg(
-        F.count(F.lit(1)).alias("request_count")
+    usable = records.where(F.col("reason").isNull() & F.col("kind").isin(NOTIFICATION, REQUEST))
+    counted = usable.groupBy("province_code").agg(
+        F.count_if(F.col("kind") == NOTIFICATION).alias("notification_count"),
+        F.count_if(F.col("kind") == REQUEST).alias("request_count"),
     )
-    both = n.join(r, F.col("n_code").eqNullSafe(F.col("r_code")), "full_outer").select(
-        F.coalesce(F.col("n_code"), F.col("r_code")).alias("province_code"),
-        F.coalesce(F.col("notification_count"), F.lit(0)).alias("notification_count"),
-        F.coalesce(F.col("request_count"), F.lit(0)).alias("request_count"),
-    )
-    dim = bounded_broadcast(dimension.select("province_code"), broadcast_limit)
-    return both.join(dim, "province_code", "left_anti")
+    prepared = prepare_dimension(dimension, broadcast_limit)
+    named = counted.join(prepared, F.col("province_code") == F.col("_dim_code"), "left")
+    return named.where(F.col("_dim_name").isNull()).select(*counted.columns)
+

@@ -1,36 +1,30 @@
 """Next-day hourly order forecast per province, for capacity planning.
 
-A seasonal moving average: the forecast for hour-of-day ``h`` of the day
-after the last request day is the mean order count at hour ``h`` over the
-trailing ``window_days`` calendar days, an absent hour counting as zero.
-The last day is a scalar subquery over the aggregated hourly counts, and
-every other step is a keyed aggregate with map-side partial results.
+The forecast for hour-of-day ``h`` of the day after the last request day is the
+mean order count at hour ``h`` over all days from the first request day to the
+last, an absent hour counting as zero.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_WINDOW_DAYS = 7
 
-
-def hourly_orders_forecast(enriched: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+def hourly_orders_forecast(enriched: DataFrame) -> DataFrame:
     """``forecast_day, hour_of_day, province, forecast_orders, history_days``."""
-    hourly = enriched.groupBy(
-        F.to_date(F.col("day"), "yyyyMMdd").alias("date"),
-        F.substring("request_id", 9, 2).alias("hour_of_day"),
-        "province",
-    ).agg(F.count(F.lit(1)).alias("orders"))
-    last_date = hourly.agg(F.max("date")).scalar()
-    windowed = hourly.where(F.col("date") > F.date_sub(last_date, window_days))
-    totals = windowed.groupBy("hour_of_day", "province").agg(
-        F.sum("orders").alias("orders_in_window")
+    date = F.to_date(F.col("day"), "yyyyMMdd")
+    totals = enriched.groupBy(F.substring("request_id", 9, 2).alias("hour_of_day"), "province").agg(
+        F.count(F.lit(1)).alias("orders"), F.min(date).alias("first"), F.max(date).alias("last")
     )
-    return totals.select(
-        F.date_format(F.date_add(last_date, 1), "yyyyMMdd").alias("forecast_day"),
+    # One row for each hour of day and province by now.
+    everything = Window.partitionBy()
+    last, first = F.max("last").over(everything), F.min("first").over(everything)
+    spanned = totals.select("hour_of_day", "province", "orders", last.alias("last"), (F.datediff(last, first) + 1).alias("history_days"))
+    return spanned.select(
+        F.date_format(F.date_add("last", 1), "yyyyMMdd").alias("forecast_day"),
         "hour_of_day",
         "province",
-        (F.col("orders_in_window") / F.lit(window_days)).cast("double").alias("forecast_orders"),
-        F.lit(window_days).alias("history_days"),
+        (F.col("orders") / F.col("history_days")).cast("double").alias("forecast_orders"),
+        "history_days",
     )

@@ -17,6 +17,7 @@ from rechargewatch.functions.parsing import (
     REQUEST_SERVICE,
     SUCCESS_CODE,
     compact_time,
+    field_text,
     is_json_object,
     money_from_text,
     parse_body,
@@ -50,7 +51,7 @@ def classify_log(log: DataFrame) -> DataFrame:
         *POSITION_COLUMNS, "value", F.explode(F.array(parse_body(F.col("value")))).alias("body")
     )
     body = F.col("body")
-    fields = [body[name].alias(alias) for name, alias in BODY_FIELDS.items()]
+    fields = [field_text(F.col("value"), body, name).alias(alias) for name, alias in BODY_FIELDS.items()]
     typed = parsed.select(*POSITION_COLUMNS, "value", is_json_object(body).alias("is_object"), *fields)
 
     service = F.lower(F.col("service_name"))

@@ -99,10 +99,7 @@ def province_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unknown_province_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes the dimension cannot name, with notification and request counts."""
-    rec = records(spark, base_dir)
-    return enrich.unknown_province_codes(
-        facts.notification_facts(rec), facts.request_details(rec), province_dim(spark, base_dir)
-    )
+    return enrich.unknown_province_codes(records(spark, base_dir), province_dim(spark, base_dir))
 
 
 def province_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,9 +241,8 @@ def unnotified_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_notify_funnel_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per province: requests, requests notified, requests notified successfully."""
-    rec = records(spark, base_dir)
-    req = enrich.attach_province(facts.request_details(rec), province_dim(spark, base_dir))
-    return analytics.request_notify_funnel(req, facts.notification_facts(rec))
+    codes = analytics.requests_by_code_and_outcome(records(spark, base_dir))
+    return analytics.request_notify_funnel(enrich.attach_province(codes, province_dim(spark, base_dir)))
 
 
 def request_amount_by_province_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,7 +296,7 @@ def approx_top_provinces(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_orders_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next-day orders per hour of day and province: the trailing 7-day mean."""
+    """Next-day orders per hour of day and province: the mean over all days of the log."""
     return forecast.hourly_orders_forecast(enriched_facts(spark, base_dir))
 
 

@@ -29,8 +29,9 @@ def strict_records(records: DataFrame) -> DataFrame:
         F.lit(" offset "),
         F.col("kafka_offset").cast("string"),
     )
-    guard = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.col("reason"))
-    return records.withColumn("reason", guard)
+    # Every report filters on the kind first, so the check sits there.
+    guard = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.col("kind"))
+    return records.withColumn("kind", guard)
 
 
 def strict_provinces(enriched: DataFrame) -> DataFrame:
@@ -60,16 +61,14 @@ def strict_mode_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run each strict report; one row per report with its outcome.
 
     Columns: ``report``, ``status`` (``passed`` or ``failed``), ``row_count``
-    (rows produced when it passed) and ``error`` (the first line of the error
-    that stopped it).
+    (rows produced when it passed) and ``error`` (the error that stopped it).
     """
     outcomes = []
     for name, df in strict_reports(spark, base_dir).items():
         try:
             outcomes.append((name, "passed", df.count(), None))
         except PySparkException as exc:
-            first = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            outcomes.append((name, "failed", None, first[:500]))
+            outcomes.append((name, "failed", None, str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(
         outcomes, "report string, status string, row_count long, error string"
     )

@@ -23,9 +23,10 @@ per task, when a Redis client library is installed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from rechargewatch.sinks.tables import latest_through, publish_through, read_if_present
+
 STORE_PARTITIONS = ["key", "run_id", "batch_id"]
 # Most touched keys listed as a partition filter; beyond it a semi-join.
 MAX_LISTED_KEYS = 10_000
@@ -88,16 +89,13 @@ class ParquetCounterStore:
     ) -> DataFrame:
         """Current value of every counter: the one from its latest batch."""
         schema = f"field string, value {self.value_type}, key string, run_id string, batch_id long"
-        try:
-            spark.read.parquet(self.path).columns
-        except AnalysisException:
-            # Nothing stored yet.
-            return spark.createDataFrame([], f"key string, field string, value {self.value_type}")
         # The declared schema keeps partition values such as 20260512 text.
-        rows = spark.read.schema(schema).parquet(self.path)
+        rows = read_if_present(spark, self.path, schema)
+        if rows is None:
+            return spark.createDataFrame([], f"key string, field string, value {self.value_type}")
         if run_id is not None:
             rows = rows.where(F.col("run_id") == run_id)
-            through = self._latest_through(spark, run_id, before_batch)
+            through = latest_through(spark, self.path, run_id, before_batch)
             if through is not None:
                 compacted = spark.read.schema(
                     f"field string, value {self.value_type}, key string, run_id string, through long"
@@ -123,22 +121,11 @@ class ParquetCounterStore:
     def compacted_path(self) -> str:
         return self.path.rstrip("/") + "_compacted"
 
-    def _latest_through(self, spark: SparkSession, run_id: str, before_batch: int | None) -> int | None:
-        try:
-            compacted = spark.read.parquet(self.compacted_path)
-            compacted.columns
-        except AnalysisException:
-            return None
-        cond = F.col("run_id") == run_id
-        if before_batch is not None:
-            cond = cond & (F.col("through") < before_batch)
-        return compacted.where(cond).agg(F.max("through")).first()[0]
-
     def compact(self, spark: SparkSession, run_id: str, committed_through: int) -> None:
         """Fold batches up to ``committed_through`` into one value per field.
 
-        Only committed batches may be folded; compacting again with the same
-        batch rewrites the same partition and changes nothing.
+        Only committed batches may be folded.  The new values count once all of
+        them are stored, so an interrupted compaction changes nothing.
         """
         latest = self.read(spark, run_id, before_batch=committed_through + 1)
         out = latest.select(
@@ -155,6 +142,7 @@ class ParquetCounterStore:
             .partitionBy("key", "run_id", "through")
             .parquet(self.compacted_path)
         )
+        publish_through(spark, self.path, run_id, committed_through)
 
 
 class RedisCounterStore:

@@ -57,10 +57,11 @@ def sum_partials(partials: DataFrame, keys: list[str], measures: dict[str, str])
 #
 # Committed batches of a partial table are folded into a companion table of
 # totals, ``<path>_compacted``, partitioned by ``run_id`` and ``through`` (the
-# last batch folded in).  Readers take the totals with the largest
-# ``through`` plus the partial rows of later batches, so before and after a
-# compaction they see the same sums; the old partial files are left in place
-# for retention to remove.  Batches that could still be replayed (after the
+# last batch folded in).  When they are complete, one row in a pointer table
+# names them; readers take the totals named last plus the partial rows of later
+# batches.  A compaction that was interrupted wrote no pointer, so it changes
+# nothing and can be repeated.  The old partial files are left in place for
+# retention to remove.  Batches that could still be replayed (after the
 # last committed one) are never folded.
 
 
@@ -68,13 +69,35 @@ def compacted_path(path: str) -> str:
     return path.rstrip("/") + "_compacted"
 
 
-def _latest_through(spark: SparkSession, path: str, run_id: str) -> int | None:
+def pointer_path(path: str) -> str:
+    return path.rstrip("/") + "_compacted_through"
+
+
+def latest_through(spark: SparkSession, path: str, run_id: str, before_batch: int | None = None) -> int | None:
+    """The last batch of the newest complete totals, None without any."""
+    found = read_if_present(spark, pointer_path(path), "run_id string, through long")
+    if found is None:
+        return None
+    found = found.where(F.col("run_id") == run_id)
+    if before_batch is not None:
+        found = found.where(F.col("through") < before_batch)
+    return found.agg(F.max("through")).first()[0]
+
+
+def publish_through(spark: SparkSession, path: str, run_id: str, through: int) -> None:
+    """Make the totals up to ``through`` the current ones.  They must be complete."""
+    row = spark.createDataFrame([(run_id, int(through))], "run_id string, through long")
+    row.coalesce(1).write.mode("append").parquet(pointer_path(path))
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, None if there is none; other errors are raised."""
     try:
-        totals = spark.read.parquet(compacted_path(path))
-        totals.columns
-    except AnalysisException:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
-    return totals.where(F.col("run_id") == run_id).agg(F.max("through")).first()[0]
 
 
 def read_current(spark: SparkSession, path: str, run_id: str, through: int | None = None) -> DataFrame:
@@ -84,7 +107,7 @@ def read_current(spark: SparkSession, path: str, run_id: str, through: int | Non
     of later batches, or all partial rows when nothing was compacted.
     """
     if through is None:
-        through = _latest_through(spark, path, run_id)
+        through = latest_through(spark, path, run_id)
     partials = read_partials(spark, path, run_id)
     if through is None:
         return partials
@@ -120,3 +143,4 @@ def compact(
         .partitionBy("run_id", "through")
         .parquet(compacted_path(path))
     )
+    publish_through(spark, path, run_id, committed_through)

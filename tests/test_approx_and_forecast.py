@@ -69,20 +69,19 @@ def test_top_provinces_bounds(spark, sf01):
             assert province in got
 
 
-def test_forecast_is_trailing_mean(spark, sf01):
+def test_forecast_is_the_mean_over_the_whole_log(spark, sf01):
     import datetime as dt
 
     enriched = q.enriched_facts(spark, sf01).select("day", "request_id", "province").collect()
     days = sorted({r["day"] for r in enriched})
     last = dt.datetime.strptime(days[-1], "%Y%m%d").date()
-    window = {(last - dt.timedelta(days=i)).strftime("%Y%m%d") for i in range(7)}
+    span = (last - dt.datetime.strptime(days[0], "%Y%m%d").date()).days + 1
     sums = defaultdict(int)
     for r in enriched:
-        if r["day"] in window:
-            sums[(r["request_id"][8:10], r["province"])] += 1
+        sums[(r["request_id"][8:10], r["province"])] += 1
     got = q.hourly_orders_forecast(spark, sf01).collect()
     next_day = (last + dt.timedelta(days=1)).strftime("%Y%m%d")
     assert {r["forecast_day"] for r in got} == {next_day}
     assert {(r["hour_of_day"], r["province"]): r["forecast_orders"] for r in got} == pytest.approx(
-        {k: v / 7 for k, v in sums.items()}
+        {k: v / span for k, v in sums.items()}
     )
