@@ -10,7 +10,7 @@ fails the batch.
 
 from __future__ import annotations
 
-import hashlib
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,19 @@ PARTITION_COLUMNS = ["run_id", "batch_id"]
 
 
 def run_id_for(checkpoint_location: str) -> str:
-    """A run id tied to a checkpoint location, stable across restarts.
+    """The run id of the stream whose checkpoint this is: the query's own id,
+    which a restart keeps and a new checkpoint at the same path does not.
 
-    The ``run-`` prefix keeps partition discovery from reading it as a number.
+    The checkpoint must exist, as it does once the stream has started.
     """
-    return "run-" + hashlib.sha1(checkpoint_location.encode("utf-8")).hexdigest()[:16]
+    spark = SparkSession.active()
+    line = spark.read.text(checkpoint_location.rstrip("/") + "/metadata").first()[0]
+    return run_id_of(json.loads(line)["id"])
+
+
+def run_id_of(query_id: str) -> str:
+    """The ``run-`` prefix keeps partition discovery from reading it as a number."""
+    return f"run-{query_id}"
 
 
 def write_batch_partition(df: DataFrame, path: str, run_id: str, batch_id: int) -> None:

@@ -17,8 +17,8 @@ so a batch replayed after a failure replaces what it wrote before.  Spark
 records the batch as committed in the checkpoint only after the function
 returns, i.e. after every sink is written; an error in any sink fails the
 batch.  A batch with no rows writes nothing, and a batch without usable
-records writes only its rejects.  ``run_id`` is derived from the checkpoint
-location, so a restart keeps it.
+records writes only its rejects.  ``run_id`` comes from the checkpoint, so a
+restart keeps it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ from rechargewatch.functions.parsing import TOTAL_MONEY
 from rechargewatch.operators import counters, dimension, enrich, facts, parse, reports
 from rechargewatch.sinks.counters import ParquetCounterStore
 from rechargewatch.sinks.partials import ParquetPartials
-from rechargewatch.sinks.tables import run_id_for, sum_partials
+from rechargewatch.sinks.tables import run_id_for, run_id_of, sum_partials
 
 # Partial tables, named as the relational tables they mirror.
 QUARANTINE = "quarantine"
@@ -121,9 +121,9 @@ class RechargeReportStream:
 
         def load_dimension() -> None:
             lines = self.province_lines(spark)
-            state["dim"] = enrich.prepare_dimension(
-                dimension.province_dimension(lines), self.broadcast_limit
-            )
+            # Kept for the batch, so that all its tables see the same names.
+            state["names"] = dimension.province_dimension(lines).persist()
+            state["dim"] = enrich.prepare_dimension(state["names"], self.broadcast_limit)
 
         self._run_all([count_batch, load_dimension])
         flags = state["flags"]
@@ -151,14 +151,19 @@ class RechargeReportStream:
                 tasks.append(
                     lambda: self.minute_store.add(minutes, self.run_id, batch_id, [d + ":" for d in days])
                 )
-        self._run_all(tasks)
+        try:
+            self._run_all(tasks)
+        finally:
+            state["names"].unpersist()
 
     def _run_all(self, tasks) -> None:
         """Run small sink writes as concurrent Spark jobs; any failure fails the batch."""
         if not tasks:
             return
+        # The threads take over the stream's job group, so stopping it stops them.
         with ThreadPoolExecutor(max_workers=min(len(tasks), self.sink_threads)) as pool:
-            for future in [pool.submit(task) for task in tasks]:
+            inherit = inheritable_thread_target(SparkSession.active())
+            for future in [pool.submit(inherit(task)) for task in tasks]:
                 future.result()
 
     # Running the stream
@@ -171,9 +176,13 @@ class RechargeReportStream:
         query_name: str | None = None,
     ) -> StreamingQuery:
         """Start the query; progress is kept in ``checkpoint_location``."""
-        self.run_id = run_id_for(checkpoint_location)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self.run_id = run_id_for(checkpoint_location)
+            self.process_batch(batch, batch_id)
+
         writer = (
-            log_stream.writeStream.foreachBatch(self.process_batch)
+            log_stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint_location)
             .outputMode("append")
         )
@@ -181,7 +190,9 @@ class RechargeReportStream:
             writer = writer.queryName(query_name)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start()
+        query = writer.start()
+        self.run_id = run_id_of(query.id)
+        return query
 
     def compact(self, spark: SparkSession, committed_through: int, tables: list[str] | None = None) -> None:
         """Fold batches up to ``committed_through`` of the report tables (and,

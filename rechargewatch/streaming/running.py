@@ -28,12 +28,13 @@ def minute_totals_stream(log_stream: DataFrame) -> DataFrame:
 
 
 def _start(updates: DataFrame, to_rows, store, checkpoint_location: str, trigger: dict | None) -> StreamingQuery:
-    run_id = run_id_for(checkpoint_location)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        store.put(to_rows(batch), run_id, batch_id)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                store.put(to_rows(batch), run_id_for(checkpoint_location), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         updates.writeStream.outputMode("update")

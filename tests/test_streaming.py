@@ -228,3 +228,15 @@ def test_reading_before_any_batch_gives_empty_reports(spark, scratch_dir):
     assert stream.quarantine(spark).count() == 0
     assert stream.totals(spark, report_stream.HOURLY_REVENUE).columns == ["hour", "success_count", "amount"]
     assert stream.daily_totals(spark).count() == 0
+
+
+def test_run_id_follows_the_checkpoint(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    land(spark, landing, BATCHES)
+    store = ParquetCounterStore(os.path.join(scratch_dir, "counters"))
+    ids = []
+    for name in ("first", "first/", "second"):
+        checkpoint = os.path.join(scratch_dir, name)
+        running.start_daily_counters(log_file_stream(spark, landing, 1), store, checkpoint, trigger={"availableNow": True}).awaitTermination()
+        ids.append(run_id_for(checkpoint))
+    assert ids[0] == ids[1] != ids[2]
