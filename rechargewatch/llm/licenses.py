@@ -7,7 +7,6 @@ inside those words ("gpl" inside "lgpl version 3") finds nothing there.
 
 from __future__ import annotations
 
-from functools import reduce
 from importlib.resources import files
 
 from pyspark.sql import Column
@@ -17,7 +16,6 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases whose places are counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-
 def read_rules() -> list[tuple[str, float, str, str]]:
     """(label, confidence, keyword, regular expression), the strongest first."""
     lines = files(__package__).joinpath("license_rules.txt").read_text(encoding="utf-8").splitlines()
@@ -59,8 +57,8 @@ def detect(words: Column) -> Column:
         return F.when(F.regexp_like(found.rest, r.expression), hit).otherwise(found)
 
     found = F.aggregate(tried, nothing, apply, lambda f: F.struct(f.labels.alias("labels"), f.score.alias("score")))
-    # Most texts hold no keyword at all.
-    keywords = sorted({c for _, _, c, _ in rules}, key=len)
-    roots = [k for i, k in enumerate(keywords) if not any(short in k for short in keywords[:i])]
-    any_keyword = reduce(lambda a, b: a | b, [F.contains(words, F.lit(k)) for k in roots])
+    # Most texts hold no keyword at all; one search at the word starts tells.
+    keywords = sorted({c for _, _, c, _ in rules})
+    starts = "|".join(k for k in keywords if not any(k != other and k.startswith(other) for other in keywords))
+    any_keyword = F.regexp_like(words, F.lit(f" (?:{starts})"))
     return F.when(any_keyword, found).otherwise(F.struct(F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score")))
