@@ -8,6 +8,7 @@ inside those words ("gpl" inside "lgpl version 3") finds nothing there.
 from __future__ import annotations
 
 from importlib.resources import files
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,8 +58,9 @@ def detect(words: Column) -> Column:
         return F.when(F.regexp_like(found.rest, r.expression), hit).otherwise(found)
 
     found = F.aggregate(tried, nothing, apply, lambda f: F.struct(f.labels.alias("labels"), f.score.alias("score")))
-    # Most texts hold no keyword at all; one search at the word starts tells.
+    # Most texts hold no keyword at all; one search at the word starts tells,
+    # with the keywords grouped by their first letter.
     keywords = sorted({c for _, _, c, _ in rules})
-    starts = "|".join(k for k in keywords if not any(k != other and k.startswith(other) for other in keywords))
+    starts = "|".join(f"{letter}(?:{'|'.join(k[1:] for k in same)})" for letter, same in groupby(keywords, key=lambda k: k[0]))
     any_keyword = F.regexp_like(words, F.lit(f" (?:{starts})"))
     return F.when(any_keyword, found).otherwise(F.struct(F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score")))
