@@ -3,10 +3,10 @@ profiles, data-quality listings and request/notification matching."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rechargewatch.functions.parsing import TOTAL_MONEY, epoch_millis, utc_date
+from rechargewatch.functions.parsing import TOTAL_MONEY, compact_time, epoch_millis, utc_date
 from rechargewatch.operators.parse import NOTIFICATION, REQUEST, first_chars
 
 HOUR_MS = 3_600_000
@@ -239,3 +239,40 @@ def rejects_by_arrival_day(records: DataFrame) -> DataFrame:
         .groupBy(utc_date(F.col("kafka_ts")).alias("arrival_day"), "reason")
         .agg(F.count(F.lit(1)).alias("record_count"))
     )
+
+
+def precise_millis(text: Column) -> Column:
+    """Milliseconds since the epoch from the first 17 characters of ``text``
+    (``yyyyMMddHHmmssSSS``, UTC); null if they are no real time."""
+    whole = epoch_millis(compact_time(text, 14)) + F.substring(text, 15, 3).try_cast("int")
+    return F.when(text.rlike("^[0-9]{17}"), whole)
+
+
+def request_duration_by_province(enriched_requests: DataFrame) -> DataFrame:
+    """Per (request day, province): requests, those with a usable start and end
+    time, and the shortest, longest and mean time between the two."""
+    duration = precise_millis(F.col("end_req_time")) - precise_millis(F.col("start_req_time"))
+    timed = enriched_requests.select(first_chars("request_id", 8).alias("day"), "province", duration.alias("ms"))
+    return timed.groupBy("day", "province").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.count("ms").alias("timed_count"),
+        F.min("ms").alias("min_duration_ms"),
+        F.max("ms").alias("max_duration_ms"),
+        (F.sum("ms") / F.count("ms")).cast("double").alias("avg_duration_ms"),
+    )
+
+
+def province_failure_alerts(failure_rates: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Hours of ``hourly_failure_rate_by_province`` with far more failures than
+    the province's usual rate explains.
+
+    An hour raises an alert if its failures, less one half, exceed the expected
+    number by ``threshold`` standard deviations of a binomial count.
+    """
+    own = Window.partitionBy("province")
+    usual = F.sum("failure_count").over(own) / F.sum("order_count").over(own)
+    rated = failure_rates.select("hour", "province", "order_count", "failure_count", usual.cast("double").alias("p"))
+    expected = F.col("order_count") * F.col("p")
+    spread = F.sqrt(expected * (1 - F.col("p")))
+    over = F.when(spread > 0, (F.col("failure_count") - 0.5 - expected) / spread >= threshold)
+    return rated.select("hour", "province", "order_count", "failure_count", expected.alias("expected_failures"), F.coalesce(over, F.lit(False)).alias("is_alert"))

@@ -250,6 +250,16 @@ def request_amount_by_province_day(spark: SparkSession, base_dir: str) -> DataFr
     return analytics.request_amount_by_province_day(enriched_requests(spark, base_dir))
 
 
+def request_duration_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Processing time of requests per (request day, province name)."""
+    return analytics.request_duration_by_province(enriched_requests(spark, base_dir))
+
+
+def province_failure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours in which a province failed far more often than it usually does."""
+    return analytics.province_failure_alerts(hourly_failure_rate_by_province(spark, base_dir))
+
+
 def province_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successes and orders per (request day, province name)."""
     return analytics.province_daily_volume(enriched_facts(spark, base_dir))

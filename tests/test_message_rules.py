@@ -80,3 +80,20 @@ def test_interrupted_compaction_keeps_totals(spark, scratch_dir, monkeypatch):
     store.add(rows, "r", 2)
     assert before == [("a", "n", 2), ("b", "n", 4)]
     assert sorted(map(tuple, store.read(spark, "r").collect())) == [("a", "n", 3), ("b", "n", 6)]
+
+
+def test_request_durations(spark):
+    rows = [
+        ("20260501101010", "A", "20260501101010100", "20260501101011350"),
+        ("20260501101010", "A", "20260501101010100", "20260501101010000x"),
+        ("20260501101010", "A", None, "20260501101010000"),
+        ("20260501101010", "B", "20261301101010100", "20260501101010000"),
+    ]
+    found = analytics.request_duration_by_province(spark.createDataFrame(rows, "request_id string, province string, start_req_time string, end_req_time string"))
+    assert sorted(map(tuple, found.collect())) == [("20260501", "A", 3, 2, -100, 1250, 575.0), ("20260501", "B", 1, 0, None, None, None)]
+
+
+def test_failure_alerts(spark):
+    rows = [(f"{h:02}", "A", 100, 5) for h in range(20)] + [("20", "A", 100, 40), ("00", "B", 5, 5), ("00", "C", 5, 0)]
+    found = analytics.province_failure_alerts(spark.createDataFrame(rows, "hour string, province string, order_count long, failure_count long"))
+    assert [(r.hour, r.province) for r in found.where("is_alert").collect()] == [("20", "A")] and found.count() == len(rows)
