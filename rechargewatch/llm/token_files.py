@@ -3,8 +3,8 @@
 A token file set is a Parquet folder.  Each row is a block: the ids of some
 consecutive documents as one array of 16- or 32-bit integers, the ends of the
 documents in it and their ids, both Elias-Fano coded.  Blocks are in ascending
-document order by (shard, block), so a trainer can map a global token offset
-to a block by the ``tokens`` column and to a document by ``select``, without
+document order by (shard, block) and know the number of ids before them in their
+shard, so a trainer can map a global token offset to a block and to a document by ``select``, without
 a table of 64-bit offsets.
 """
 
@@ -25,7 +25,7 @@ from rechargewatch.llm import eliasfano
 from rechargewatch.llm.eliasfano import EliasFano
 
 CODED = "count: int, low_bits: int, low: binary, high: binary, samples: binary"
-BLOCKS = f"shard int, block int, documents long, tokens long, width int, ids binary, ends struct<{CODED}>, without_id int, first_id long, doc_ids struct<{CODED}>"
+BLOCKS = f"shard int, block int, before long, documents long, tokens long, width int, ids binary, ends struct<{CODED}>, without_id int, first_id long, doc_ids struct<{CODED}>"
 # Words may be encoded alone: the tokenizer drops white space.
 WORD = re.compile(r"[^ \t\n\r]+")
 # Letters, then perhaps punctuation: two pieces to a tokenizer that splits
@@ -46,7 +46,7 @@ def load_tokenizer(content: str):
 class WordEncoder:
     """Encodes texts word by word and remembers the words it has seen."""
 
-    def __init__(self, content: str, remember: int = 500_000):
+    def __init__(self, content: str, remember: int = 1_000_000):
         self.tokenizer, self.known = load_tokenizer(content)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         suffix = self.tokenizer.model.end_of_word_suffix
@@ -102,15 +102,15 @@ class WordEncoder:
 def pack_blocks(batches: Iterator[pd.DataFrame], content: str, end_id: int, block_bytes: int) -> Iterator[pd.DataFrame]:
     """Blocks of the documents of one task, which come in ascending id order."""
     encoder, shard, block = WordEncoder(content), TaskContext.get().partitionId(), 0
-    ids, docs, held = [], [], 0
+    ids, docs, held, before = [], [], 0, 0
 
     def row() -> pd.DataFrame:
         known = np.array([d for d in docs if d is not None], dtype=np.int64)
         first = int(known[0]) if len(known) else 0
         ends = np.cumsum([len(x) // encoder.width for x in ids])
         return pd.DataFrame(
-            [(shard, block, len(ids), int(ends[-1]), encoder.width, b"".join(ids), eliasfano.encode(ends)._asdict(), len(docs) - len(known), first, eliasfano.encode(known - first)._asdict())],
-            columns=["shard", "block", "documents", "tokens", "width", "ids", "ends", "without_id", "first_id", "doc_ids"],
+            [(shard, block, before, len(ids), int(ends[-1]), encoder.width, b"".join(ids), eliasfano.encode(ends)._asdict(), len(docs) - len(known), first, eliasfano.encode(known - first)._asdict())],
+            columns=["shard", "block", "before", "documents", "tokens", "width", "ids", "ends", "without_id", "first_id", "doc_ids"],
         )
 
     for batch in batches:
@@ -122,6 +122,7 @@ def pack_blocks(batches: Iterator[pd.DataFrame], content: str, end_id: int, bloc
                 held += len(tokens)
                 if held >= block_bytes:
                     yield row()
+                    before += held // encoder.width
                     ids, docs, held, block = [], [], 0, block + 1
     if ids:
         yield row()
@@ -162,8 +163,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row for each shard, which is a file.
     shards = blocks.groupBy("shard").agg(F.sum("tokens").alias("total"))
     before = F.coalesce(F.sum("total").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    shards = shards.select("shard", before.alias("shard_before"))
-    inner = F.coalesce(F.sum("tokens").over(Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = blocks.select("shard", "block", inner.alias("inner")).join(F.broadcast(shards), "shard").select("shard", "block", (F.col("inner") + F.col("shard_before")).alias("before"))
-    columns = "id long, start long, ids binary"
-    return blocks.join(offsets, ["shard", "block"]).select("width", "ids", "ends", "without_id", "first_id", "doc_ids", "before").mapInPandas(block_documents, columns).withColumnRenamed("id", "doc_id")
+    placed = blocks.join(F.broadcast(shards.select("shard", before.alias("shard_before"))), "shard").withColumn("before", F.col("before") + F.col("shard_before"))
+    return placed.select("width", "ids", "ends", "without_id", "first_id", "doc_ids", "before").mapInPandas(block_documents, "id long, start long, ids binary").withColumnRenamed("id", "doc_id")
