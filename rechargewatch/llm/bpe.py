@@ -69,13 +69,19 @@ def pack_documents(batches: Iterator[pd.DataFrame], parts: int, chunk_chars: int
         head = [squeeze([d or 0 for d in docs], "<i8"), squeeze(known, "u1"), squeeze(sizes, "<u4")]
         dealt: list[list[bytes]] = [[] for _ in range(parts)]
         routes = []
-        for word in words:
-            spelled = word.encode()
+        # The commonest words get the smallest numbers, which compress best.
+        numbers = np.concatenate(places)
+        order = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        names = list(words)
+        for number in order.tolist():
+            spelled = names[number].encode()
             routes.append(zlib.crc32(spelled) % parts)
             dealt[routes[-1]].append(spelled)
         head.append(squeeze(routes, "<u4"))
         return pd.DataFrame(
-            [(chunk, -1, bind(head), squeeze(np.concatenate(places), "<u4"), None, None)]
+            [(chunk, -1, bind(head), squeeze(ranks[numbers], "<u4"), None, None)]
             + [(chunk, part, None, None, bind([squeeze([len(w) for w in own], "<u4"), deflate(b"".join(own))]), None) for part, own in enumerate(dealt) if own],
             columns=["chunk", "part", "docs", "places", "words", "ids"],
         )

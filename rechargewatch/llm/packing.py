@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-ZSTD = pa.Codec("zstd")
+ZSTD = pa.Codec("zstd", compression_level=6)
 
 
 def squeeze(values: np.ndarray | list, kind: str) -> bytes:
