@@ -25,7 +25,7 @@ from rechargewatch.llm.shingles import HashSet, byte_class, shingle_hashes, word
 WORD_BYTES = byte_class(string.ascii_lowercase + string.digits)
 RADIUS = 16
 BLOCKS = 8
-STRETCH = 50_000
+STRETCH = 4_000  # windows compared with all items of a length at once
 LEAKS = "array<struct<item_id: long, first_word: int, last_word: int, similarity: double>>"
 NEAR_BYTES = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= RADIUS // BLOCKS
 

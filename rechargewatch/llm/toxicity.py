@@ -180,12 +180,13 @@ def fit_toxicity(
 ) -> ExampleIndex:
     """An index of at most ``max_examples`` labelled documents.
 
-    Labels other than 0 and 1 are left out.  If there are more, those with
-    the smallest hash of their id are taken, the same ones on every run.
+    Labels other than 0 and 1 are left out; a document labelled both ways
+    counts as toxic.  If there are more, those with the smallest hash of their
+    id are taken, the same ones on every run.
     Document frequencies are counted over all of ``docs``.
     """
     chosen = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id", "toxic").limit(max_examples).dropDuplicates(["id"])
+    chosen = chosen.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     # At most max_examples rows of two numbers.
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").checkpoint()
