@@ -110,10 +110,10 @@ def nearest(index: ExampleIndex, at: np.ndarray, weights: np.ndarray, k: int) ->
     for block in np.argsort(-bounds, kind="stable"):
         if bounds[block] <= 0 or len(rows) == k and bounds[block] <= cosines[-1]:
             break
-        sums = np.zeros(BLOCK)
-        for t, w in zip(at, weights, strict=True):
-            lo, hi = index.cuts[t * blocks + block], index.cuts[t * blocks + block + 1]
-            sums[index.rows[lo:hi] - block * BLOCK] += w * index.weights[lo:hi]
+        starts = index.cuts[at * blocks + block]
+        sizes = index.cuts[at * blocks + block + 1] - starts
+        own = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        sums = np.bincount(index.rows[own] - block * BLOCK, np.repeat(weights, sizes) * index.weights[own], BLOCK)
         hit = np.flatnonzero(sums > 0)
         rows, cosines = np.concatenate((rows, hit + block * BLOCK)), np.concatenate((cosines, sums[hit]))
         best = np.lexsort((rows, -cosines))[:k]
