@@ -22,6 +22,9 @@ per task, when a Redis client library is installed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,21 +149,47 @@ class ParquetCounterStore:
 
 
 class RedisCounterStore:
-    """Counters as Redis hashes (``HSET key field value``)."""
+    """Counters as Redis hashes (``HSET key field value``).
+
+    ``totals`` keeps the value after every batch, so ``add`` can send absolute
+    values and a replayed batch changes nothing; reads come from there too.
+    ``connect`` makes a client in each task (default: the ``redis`` library).
+    """
 
-    def __init__(self, host: str, port: int = 6379, db: int = 0, password: str | None = None):
-        self.params = {"host": host, "port": port, "db": db, "password": password}
+    def __init__(self, totals: ParquetCounterStore, connect: Callable[[], object] | None = None, **server):
+        self.totals = totals
+        self.connect = connect or partial(_redis_client, **server)
 
     def put(self, rows: DataFrame, run_id: str, batch_id: int) -> None:
-        params = dict(self.params)
+        """Store ``key, field, value`` rows as the values after ``batch_id``."""
+        self.totals.put(rows, run_id, batch_id)
+        self._send(rows)
 
-        def write_partition(it):
-            import redis
+    def add(self, deltas: DataFrame, run_id: str, batch_id: int, keys: list[str] | None = None) -> None:
+        """Add ``deltas`` to the totals and send the new value of their fields."""
+        self.totals.add(deltas, run_id, batch_id, keys)
+        now = self.totals.read(deltas.sparkSession, run_id, before_batch=batch_id + 1, key_list=keys)
+        self._send(now.join(deltas.select("key", "field"), ["key", "field"], "left_semi"))
+
+    def read(self, spark: SparkSession, run_id: str | None = None, **which) -> DataFrame:
+        return self.totals.read(spark, run_id, **which)
 
-            client = redis.Redis(**params)
-            pipe = client.pipeline(transaction=False)
+    def compact(self, spark: SparkSession, run_id: str, committed_through: int) -> None:
+        self.totals.compact(spark, run_id, committed_through)
+
+    def _send(self, rows: DataFrame) -> None:
+        connect = self.connect
+
+        def write_partition(it):
+            pipe = connect().pipeline(transaction=False)
             for r in it:
-                pipe.hset(r["key"], r["field"], str(r["value"]))
+                pipe.hset(r["key"], r["field"], r["value"])
             pipe.execute()
 
         rows.select("key", "field", F.col("value").cast("string")).foreachPartition(write_partition)
+
+
+def _redis_client(**server):
+    import redis
+
+    return redis.Redis(**server)

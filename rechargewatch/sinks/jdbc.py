@@ -1,9 +1,9 @@
 """Relational tables through Spark's JDBC writer.
 
 ``replace_table`` stores a batch result so that running the job again
-replaces the previous rows (``overwrite`` with ``truncate``).  Key columns
-are declared as ``VARCHAR`` so databases that map strings to CLOB by default
-can compare and index them.
+replaces the previous rows (``overwrite`` with ``truncate``).  Column types are
+those that Spark chooses for the database unless ``column_types`` names others,
+for example a ``VARCHAR`` for a column to index.
 """
 
 from __future__ import annotations

@@ -44,17 +44,20 @@ class JdbcPartials:
 
     ``quote`` is the identifier quote of the database (``"`` for ANSI
     databases, a backtick for MySQL); Spark's writer quotes column names
-    when it creates a table.  String columns are declared ``VARCHAR`` so the
-    key columns can be compared, and decimals keep their scale within the
-    database's largest precision.
+    when it creates a table.  Column types are those that Spark chooses for
+    the database, so texts of any length fit; ``column_types`` may name others.
+    Only ``run_id``, which is compared when a batch is replaced, has a length,
+    and decimals keep their scale within the database's largest precision.
     """
 
-    def __init__(self, url: str, properties: dict[str, str] | None = None, quote: str = '"',
-                 varchar: int = 256, max_decimal_precision: int = 31):
+    def __init__(
+        self, url: str, properties: dict[str, str] | None = None, quote: str = '"',
+        column_types: dict[str, str] | None = None, max_decimal_precision: int = 31,
+    ):
         self.url = url
         self.properties = dict(properties or {})
         self.quote = quote
-        self.varchar = varchar
+        self.column_types = {"run_id": "VARCHAR(64)", **(column_types or {})}
         self.max_decimal_precision = max_decimal_precision
 
     def _execute(self, spark: SparkSession, sql: str, params: list) -> None:
@@ -104,23 +107,15 @@ class JdbcPartials:
                 f"DELETE FROM {table} WHERE {q}run_id{q} = ? AND {q}batch_id{q} = ?",
                 [run_id, int(batch_id)],
             )
-        types = ", ".join(self._column_type(f) for f in tagged.schema.fields if self._column_type(f))
+        decimals = {f.name: f.dataType for f in tagged.schema if isinstance(f.dataType, T.DecimalType)}
+        declared = {n: f"DECIMAL({min(t.precision, self.max_decimal_precision)}, {t.scale})" for n, t in decimals.items()}
+        types = ", ".join(f"{name} {kind}" for name, kind in (declared | self.column_types).items() if name in tagged.columns)
         writer = tagged.write.format("jdbc").mode("append").option("url", self.url).option("dbtable", table)
-        if types:
-            writer = writer.option("createTableColumnTypes", types)
+        writer = writer.option("createTableColumnTypes", types)
         for k, v in self.properties.items():
             writer = writer.option(k, v)
         writer.save()
 
-    def _column_type(self, field) -> str | None:
-        """Declared type for string and decimal columns, within the database's limits."""
-        if isinstance(field.dataType, T.StringType):
-            return f"{field.name} VARCHAR({self.varchar})"
-        if isinstance(field.dataType, T.DecimalType):
-            precision = min(field.dataType.precision, self.max_decimal_precision)
-            return f"{field.name} DECIMAL({precision}, {field.dataType.scale})"
-        return None
-
     def compact(self, spark: SparkSession, table: str, keys, measures, run_id: str, committed_through: int) -> None:
         """Not offered: Spark's JDBC writer cannot replace rows in one transaction."""
         raise NotImplementedError("compaction of JDBC partial tables is not supported")

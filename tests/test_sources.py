@@ -48,13 +48,16 @@ def test_kafka_options():
 def test_starting_offsets_from_saved_positions(spark, sf001):
     saves = spark.read.parquet(os.path.join(sf001, "offset_saves.parquet"))
     positions = offsets.saved_offset_positions(saves)
-    got = offsets.starting_offsets(positions, "recharge-monitor")
+    got = offsets.starting_offsets(positions, "recharge-monitor", "recharge-events", 9)
     want = {
         r["kafka_partition"]: r["until_offset"]
         for r in positions.where("group_id = 'recharge-monitor'").collect()
     }
     assert list(got) == ["recharge-events"]
-    assert {int(k): v for k, v in got["recharge-events"].items()} == want
+    # The source wants every partition; -2 is the earliest offset.
+    unsaved = {p: -2 for p in range(9) if p not in want}
+    assert unsaved
+    assert {int(k): v for k, v in got["recharge-events"].items()} == want | unsaved
 
 
 def test_small_dump_is_spread_over_cores(spark, sf001):
