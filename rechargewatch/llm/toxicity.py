@@ -132,8 +132,8 @@ def text_toxicity(text: str | None, index: ExampleIndex, k: int = 15, prior_weig
     return {"score": min(1.0, votes / (float(cosines.sum()) + prior_weight)), "neighbours": index.ids[rows].tolist()}
 
 
-def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms most associated with either label (log-likelihood ratio).
+def telling_terms(examples: DataFrame) -> list[str]:
+    """All terms associated with either label (log-likelihood ratio).
 
     A term counts only if its ratio exceeds what the largest of as many
     unrelated terms would reach.  ``examples`` has columns text and toxic.
@@ -157,7 +157,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     ratio = 2 * (part(a, toxic / total) + part(b, clean / total) + rest(a, toxic) + rest(b, clean))
     scored = counts.select("term", ratio.alias("ratio")).checkpoint()
     floor = 2 * math.log(max(2, scored.count()))
-    return [r[0] for r in scored.where(F.col("ratio") > floor).orderBy(F.desc("ratio"), "term").limit(max_terms).collect()]
+    return [r[0] for r in scored.where(F.col("ratio") > floor).orderBy(F.desc("ratio"), "term").collect()]
 
 
 def document_frequencies(docs: DataFrame, text_col: str, terms: dict[str, int]) -> tuple[int, np.ndarray]:
@@ -176,7 +176,7 @@ def document_frequencies(docs: DataFrame, text_col: str, terms: dict[str, int])
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_examples: int = 10_000, max_terms: int = 4_000
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_examples: int = 10_000
 ) -> ExampleIndex:
     """An index of at most ``max_examples`` labelled documents.
 
@@ -190,7 +190,7 @@ def fit_toxicity(
     # At most max_examples rows of two numbers.
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").checkpoint()
-    terms = {t: i for i, t in enumerate(telling_terms(examples, max_terms))}
+    terms = {t: i for i, t in enumerate(telling_terms(examples))}
     total, seen = document_frequencies(docs, text_col, terms)
     idf = np.log((1 + total) / (1 + seen)) + 1
     pairs = text_udf(lambda: lambda t: [x for pair in sorted(known_terms(t, terms).items()) for x in pair], "array<int>")

@@ -5,6 +5,7 @@ All secrets in these texts are made up for the test.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -135,6 +136,13 @@ def test_toxicity_of_held_out_texts(texts, spark):
     assert toxicity.text_toxicity("grumbolds", index)["score"] >= 0.5  # by its stem
 
 
+def test_every_telling_term_counts(texts, spark):
+    words = ["".join(w) for w in itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=3), 4500)]
+    docs = texts([" ".join(words) if i % 2 else "calm" for i in range(40)])
+    index = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int"))
+    assert all(toxicity.text_toxicity(w, index)["neighbours"] for w in (words[0], words[-1]))
+
+
 def test_nearest_examples_are_exact():
     pick = np.random.default_rng(3)
     idf = pick.uniform(1, 5, 40)
