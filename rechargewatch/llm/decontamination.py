@@ -11,6 +11,7 @@ similarity zero, so only the surroundings of shared shingles are read.
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -45,8 +46,17 @@ class BenchmarkIndex(NamedTuple):
     shingle_words: int
 
 
+def split_symbols(text: str) -> str:
+    """A space for each character outside ASCII that is no letter, mark or
+    digit, so that curly quotes and dashes do not stick to words."""
+    if text.isascii():
+        return text
+    symbols = [c for c in set(text) if not c.isascii() and not (unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd")]
+    return text.translate({ord(c): " " for c in symbols}) if symbols else text
+
+
 def words_of(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").lower().encode("utf-8", "replace"), WORD_BYTES)[0]
+    return word_hashes(split_symbols((text or "").lower()).encode("utf-8", "replace"), WORD_BYTES)[0]
 
 
 def window_prints(shingles: np.ndarray, width: int) -> np.ndarray:

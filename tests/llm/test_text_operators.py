@@ -173,4 +173,6 @@ def test_leaks_exact_near_and_clean():
     found = decontamination.find_leaks(text, index)
     assert [(item, last - first + 1) for item, first, last, _ in found] == [(1, 40), (2, 15), (3, 2)]
     assert found[0][3] >= 0.8 and found[1][3] == 1
+    for quoted in (f"“{items[1][1]}”", f"x—{items[1][1]}\u00a0— y"):
+        assert [(item, alike) for item, _, _, alike in decontamination.find_leaks(quoted, index)] == [(2, 1)]
     assert not decontamination.find_leaks(prose("aa", 77, 5000), index) and not decontamination.find_leaks(None, index)
