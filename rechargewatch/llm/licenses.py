@@ -1,8 +1,9 @@
 """License scan with ordered signature rules, in DataFrame functions only.
 
-A text is reduced to its lower-case words.  Rules whose keyword it holds are
-tried in their order; what a rule matches is taken out, so a weaker rule
-inside those words ("gpl" inside "lgpl version 3") finds nothing there.
+A text is reduced to its lower-case words.  All rules whose keyword it holds
+are matched on the same words.  A match inside that of a stronger rule
+("general public license" inside "lesser general public license") is dropped;
+matches that overlap only in part all count.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases whose places are counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+ANY_LICENSE = "other"  # label of the last rules
+PLACES = "array<struct<start: int, end: int, number: int>>"
+
 
 def read_rules() -> list[tuple[str, float, str, str]]:
     """(label, confidence, keyword, regular expression), the strongest first."""
@@ -44,20 +48,62 @@ def phrase_places(words: Column, phrase: str) -> Column:
     return F.when(F.contains(words, F.lit(between)), F.struct(n.alias("n"), first.alias("first"), last.alias("last")))
 
 
+def rule_places(words: Column, rule: Column) -> Column:
+    """Array of (start, end, rule number) of each match in spaced words.  The
+    end is negative, so that of matches with one start the longest sorts first."""
+    sizes = F.zip_with(
+        F.split(words, rule.expression, -1), F.regexp_extract_all(words, rule.expression, F.lit(0)), lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit"))
+    )
+
+    def add(done: Column, size: Column) -> Column:
+        start = done.at + size.gap
+        place = F.struct(start.alias("start"), (-start - size.hit).alias("end"), rule.number.alias("number"))
+        return F.struct((start + F.coalesce(size.hit, F.lit(0))).alias("at"), F.when(size.hit.isNull(), done.places).otherwise(F.concat(done.places, F.array(place))).alias("places"))
+
+    return F.aggregate(sizes, F.struct(F.lit(0).alias("at"), F.array().cast(PLACES).alias("places")), add, lambda done: done.places)
+
+
+def outermost(places: Column) -> Column:
+    """Numbers of the rules with a match that no stronger rule's match contains."""
+
+    def visit(done: Column, m: Column) -> Column:
+        inside = F.exists(done.open, lambda s: (s.end <= m.end) & (s.number < m.number))
+        still_open = F.filter(done.open, lambda s: -s.end > m.start)
+        return F.struct(F.concat(still_open, F.array(m)).alias("open"), F.when(inside, done.kept).otherwise(F.array_union(done.kept, F.array(m.number))).alias("kept"))
+
+    nothing = F.struct(F.array().cast(PLACES).alias("open"), F.array().cast("array<int>").alias("kept"))
+    return F.aggregate(F.array_sort(places), nothing, visit, lambda done: done.kept)
+
+
 def detect(words: Column) -> Column:
     """Struct of the labels found in spaced words and the best confidence."""
     rules = read_rules()
-    table = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("confidence"), F.lit(c).alias("keyword"), F.lit(f"(?<= )(?:{d})(?= )").alias("expression")) for a, b, c, d in rules])
-    tried = F.filter(table, lambda r: F.contains(words, r.keyword))
-    nothing = F.struct(words.alias("rest"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
-
-    def apply(found: Column, r: Column) -> Column:
-        hit = F.struct(
-            F.regexp_replace(found.rest, r.expression, "|").alias("rest"), F.array_union(found.labels, F.array(r.label)).alias("labels"), F.greatest(found.score, r.confidence).alias("score")
-        )
-        return F.when(F.regexp_like(found.rest, r.expression), hit).otherwise(found)
-
-    found = F.aggregate(tried, nothing, apply, lambda f: F.struct(f.labels.alias("labels"), f.score.alias("score")))
+    table = F.array(
+        *[
+            F.struct(F.lit(i).alias("number"), F.lit(a).alias("label"), F.lit(b).alias("confidence"), F.lit(c).alias("keyword"), F.lit(f"(?<= )(?:{d})(?= )").alias("expression"))
+            for i, (a, b, c, d) in enumerate(rules)
+        ]
+    )
+    tried = F.filter(table, lambda r: F.contains(words, r.keyword) & F.regexp_like(words, r.expression))
+
+    def unnamed(places: Column) -> Column:
+        """Whether a place belongs to a rule for any license, which counts only
+        where no license is named."""
+        return places.number >= [r[0] for r in rules].index(ANY_LICENSE)
+
+    def choose(places: Column) -> Column:
+        named = F.filter(places, lambda m: ~unnamed(m))
+        alone = F.filter(places, lambda m: unnamed(m) & ~F.exists(named, lambda n: (n.start < -m.end) & (-n.end > m.start)))
+        return F.transform(outermost(F.concat(named, alone)), lambda i: F.get(table, i))
+
+    # A transform over one element computes the places once.
+    chosen = F.transform(F.array(F.flatten(F.transform(tried, lambda r: rule_places(words, r)))), choose)
+    found = F.get(
+        F.transform(
+            chosen, lambda c: F.struct(F.array_distinct(F.transform(c, lambda r: r.label)).alias("labels"), F.coalesce(F.array_max(F.transform(c, lambda r: r.confidence)), F.lit(0.0)).alias("score"))
+        ),
+        F.lit(0),
+    )
     # Most texts hold no keyword at all; one search at the word starts tells,
     # with the keywords grouped by their first letter.
     keywords = sorted({c for _, _, c, _ in rules})

@@ -75,6 +75,12 @@ def test_license_phrases_and_suppression(texts):
     assert rows[3].d.labels == rows[4].d.labels == [] and rows[4].d.score == 0
 
 
+def test_licenses_that_share_a_word(texts):
+    values = ["GPL, 3-clause BSD", "licensed under the MIT license", "licensed under the Foo license, GPL v3 or later, gpl"]
+    rows = texts(values).orderBy("doc_id").select(licenses.detect(licenses.spaced_words(F.col("text"))).alias("d")).collect()
+    assert [sorted(r.d.labels) for r in rows] == [["bsd-3-clause", "gpl-3"], ["mit"], ["gpl", "gpl-3", "other"]]
+
+
 def test_every_license_rule_has_its_keyword():
     for label, confidence, keyword, expression in licenses.read_rules():
         re.compile(expression)
