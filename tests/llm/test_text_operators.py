@@ -81,11 +81,49 @@ def test_licenses_that_share_a_word(texts):
     assert [sorted(r.d.labels) for r in rows] == [["bsd-3-clause", "gpl-3"], ["mit"], ["gpl", "gpl-3", "other"]]
 
 
+def spellings(expression: str) -> set[str]:
+    """Every spelling that an expression of the rules accepts."""
+
+    def choice(at: int) -> tuple[set[str], int]:
+        found, own = set(), {""}
+        while at < len(expression) and expression[at] != ")":
+            c = expression[at]
+            if c == "|":
+                found, own, at = found | own, {""}, at + 1
+                continue
+            if expression.startswith("(?!", at):
+                at = expression.index(")", at) + 1
+                continue
+            if c == "(":
+                part, at = choice(at + 1)
+            elif c == "[":
+                part, at = set(expression[at + 1 : expression.index("]", at)]), expression.index("]", at)
+            elif c == "\\":
+                part, at = {"1"}, at + 1
+            else:
+                part = {"#" if c == "." else c}
+            at += 1
+            if expression.startswith("{", at):
+                at = expression.index("}", at) + 2
+            elif expression.startswith("?", at):
+                part, at = part | {""}, at + 1
+            own = {a + b for a in own for b in part}
+        return found | own, at
+
+    return choice(0)[0]
+
+
 def test_every_license_rule_has_its_keyword():
     for label, confidence, keyword, expression in licenses.read_rules():
         re.compile(expression)
-        plain = re.sub(r"\[sc\]|\?", "", expression)
-        assert label and 0 < confidence <= 1 and keyword.split()[0][:3] in plain
+        assert label and 0 < confidence <= 1
+        assert all(f" {keyword}" in f" {spelling}" for spelling in spellings(expression)), expression
+
+
+def test_licenses_in_other_spellings(texts):
+    values = ["the CreativeML Open RAIL-M", "see the file LICENCE", "Neither the names of A nor the names of its contributors may be used to endorse"]
+    rows = texts(values).orderBy("doc_id").select(licenses.detect(licenses.spaced_words(F.col("text"))).alias("d")).collect()
+    assert [r.d.labels for r in rows] == [["openrail"], ["other"], ["bsd-3-clause"]]
 
 
 def test_elias_fano_round_trip():
