@@ -21,10 +21,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest id.
+
+    Ids may repeat or be missing, so rows are told apart by their place in
+    the table; rows without an id come last.
+    """
+    rows = docs.withColumn("row", F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.monotonically_increasing_id().alias("place")))
+    groups = simhash.near_duplicates(rows, id_col="row", shingle_words=4, max_distance=4)
+    copies = groups.where("row != component_id").select(F.col("row.place").alias("place"))
+    return rows.withColumn("place", F.col("row.place")).join(copies, "place", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

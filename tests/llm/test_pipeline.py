@@ -16,3 +16,11 @@ def test_each_stage_returns_the_columns_of_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").limit(60)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, odd).columns == docs.columns
+
+
+def test_one_row_of_each_group_of_copies_stays(spark, tmp_path):
+    one, two = "a b c d e f g h", "some quite different words stand in this text"
+    rows = [(4, one), (4, one), (7, one), (7, two), (None, two), (None, "x y z"), (None, "x y z")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(4, one), (7, two), (None, "x y z")]
