@@ -1,7 +1,7 @@
 """Language identification with language-bitmask n-gram filters.
 
 One bit-sliced Bloom filter holds the typical character n-grams of all
-languages: each slot is a word with one bit for each language, and the AND of
+languages: each slot has one bit for each language, 63 to a word, and the AND of
 an n-gram's slots gives every language that has it at once.  A text's language
 is the one with the most n-grams, after taking off those that a filter as full
 as this one reports by chance.
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 LETTER = re.compile(r"[^\W\d_]")
 GRAM = 4
 UNKNOWN = "und"
+WORD_BITS = 63  # languages in one mask word
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 
 
 class GramFilter(NamedTuple):
-    """``slots[h]``: a bit for each language; size set by ``slot_bits`` alone."""
+    """``slots[w, h]``: a bit for each of the ``w``-th 63 languages."""
 
     languages: tuple[str, ...]  # the commonest first
     slots: np.ndarray
@@ -70,8 +71,7 @@ def fit_languages(
     If there are more, those with the smallest hash of their id are taken.
     An n-gram goes into the filter of a language if its share of that
     language's n-grams is at least ``typical`` of its largest share in any,
-    so n-grams that only strayed into a language stay out.  Up to 63
-    languages; ``slot_bits`` up to 20.
+    so n-grams that only strayed into a language stay out.  ``slot_bits`` up to 20.
     """
     usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
     chosen = usable.select(F.col(id_col).alias("id")).orderBy(F.xxhash64("id"), "id").limit(max_documents).distinct()
@@ -87,20 +87,19 @@ def fit_languages(
     counts = rows.select("lang", "text").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = tuple(sorted(totals, key=lambda x: (-totals[x], x)))
-    if len(languages) > 63:
-        raise ValueError(f"{len(languages)} languages do not fit into one word of bits")
     if not languages:
-        return GramFilter((), np.zeros(1 << slot_bits, dtype=np.int64), 2, np.zeros(0))
+        return GramFilter((), np.zeros((1, 1 << slot_bits), dtype=np.int64), 2, np.zeros(0))
     share = F.col("n") / F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, float(totals[lang]))]), F.col("lang"))
-    bit = F.element_at(F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, 1 << i)]), F.col("lang")).cast("long")
-    shares = counts.where(F.col("n") >= min_count).select("gram", share.alias("share"), bit.alias("bit"))
+    number = F.element_at(F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)]), F.col("lang"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % WORD_BITS)
+    shares = counts.where(F.col("n") >= min_count).select("gram", share.alias("share"), F.floor(number / WORD_BITS).alias("word"), bit.alias("bit"))
     kept = shares.withColumn("most", F.max("share").over(Window.partitionBy("gram"))).where(F.col("share") >= typical * F.col("most"))
     hashes = 2
     places = F.array(*[F.shiftrightunsigned("gram", 20 * i).bitwiseAND(F.lit((1 << slot_bits) - 1)) for i in range(hashes)])
-    filled = kept.select(F.explode(places).alias("slot"), "bit").groupBy("slot").agg(F.bit_or("bit").alias("bits")).toPandas()
-    slots = np.zeros(1 << slot_bits, dtype=np.int64)
-    slots[filled["slot"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64)
-    full = np.array([np.mean(slots >> i & 1) for i in range(len(languages))])
+    filled = kept.select(F.explode(places).alias("slot"), "word", "bit").groupBy("word", "slot").agg(F.bit_or("bit").alias("bits")).toPandas()
+    slots = np.zeros((-(-len(languages) // WORD_BITS), 1 << slot_bits), dtype=np.int64)
+    slots[filled["word"].to_numpy(dtype=np.int64), filled["slot"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64)
+    full = np.array([np.mean(slots[i // WORD_BITS] >> i % WORD_BITS & 1) for i in range(len(languages))])
     return GramFilter(languages, slots, hashes, full**hashes)
 
 
@@ -115,10 +114,11 @@ def identify(text: str | None, model: GramFilter) -> tuple[str, float]:
     hashes = gram_hashes(text)
     if not len(hashes):
         return model.languages[0], 0.0
-    masks = model.slots[slot_numbers(hashes, 0, len(model.slots))]
+    size = model.slots.shape[1]
+    masks = model.slots[:, slot_numbers(hashes, 0, size)]
     for which in range(1, model.hashes):
-        masks &= model.slots[slot_numbers(hashes, which, len(model.slots))]
-    found = np.array([np.count_nonzero(masks & (1 << i)) for i in range(len(model.languages))]) / len(hashes)
+        masks &= model.slots[:, slot_numbers(hashes, which, size)]
+    found = np.array([np.count_nonzero(masks[i // WORD_BITS] & (1 << i % WORD_BITS)) for i in range(len(model.languages))]) / len(hashes)
     true = np.clip((found - model.chance) / (1 - np.minimum(model.chance, 0.99)), 0, None)
     best = int(np.argmax(true))
     return (model.languages[best], float(true[best] / true.sum())) if true[best] > 0 else (model.languages[0], 0.0)

@@ -171,6 +171,14 @@ def test_language_of_held_out_texts(texts, spark):
     assert found[:5] == ["aa", "bb", "und", "und", "und"] and found[5] in ("aa", "bb")
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    pick = random.Random(8)
+    texts = {f"l{i}": " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(10)) for i in range(130)}
+    rows = [(i, f"{text} " * 3, lang) for i, (lang, text) in enumerate(texts.items())]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [language.identify(text, model)[0] for text in texts.values()] == list(texts)
+
+
 def test_toxicity_of_held_out_texts(texts, spark):
     docs = texts([prose("aa", i) + (" you grumbold" if i % 3 == 0 else "") for i in range(150)] + [None, ""])
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)] + [(150, 0), (151, None), (None, 1)], "doc_id long, toxic int")
