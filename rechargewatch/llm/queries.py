@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rechargewatch.llm import bpe, decontamination, language, licenses, secrets, simhash, substrings, token_files, toxicity, vectors
+from rechargewatch.llm import bpe, collocations, decontamination, fragments, language, licenses, ranking, secrets, simhash, substrings, token_files, toxicity, vectors
 from rechargewatch.plans.workspace import work_dir
 
 BYTE_BPE = "byte_bpe_multi_50k.tiktoken"
@@ -125,3 +125,22 @@ def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(held, F.col("found.labels"))), ",").alias("labels"),
         F.when(F.size(held) > 0, F.greatest(F.col("found.score"), F.lit(0.9))).otherwise(F.col("found.score")).alias("score"),
     )
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, base_dir, "documents"))
+
+
+def fragment_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of every document by forced boundaries, and the text they
+    decode to, as digests."""
+    encode = fragments.encode_fragments(spark, read_tokenizer(WORD_BPE).decode())
+    found = table(spark, base_dir, "documents").select("doc_id", encode(F.col("text")).alias("found")).select("doc_id", "found.*")
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.search(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), top=50)
