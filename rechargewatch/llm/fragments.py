@@ -16,12 +16,12 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # White space in every definition of it; a tokenizer may know more.
@@ -30,7 +30,7 @@ PIECE = re.compile(r"[^ \t\n\r\f\v]+")
 ASCII_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 # Longer pieces and words are encoded anew each time, and so many shorter ones are kept.
-LONGEST_KEPT, MOST_KEPT = 64, 400_000
+LONGEST_KEPT, MOST_KEPT = 64, 200_000
 
 
 class Memory(dict):
@@ -118,19 +118,26 @@ def tokenizer(content: str) -> FragmentTokenizer:
     return FragmentTokenizer(content)
 
 
-def encode_fragments(spark: SparkSession, content: str) -> Callable[[Column], Column]:
-    """A column function from texts to structs of ``ids`` and ``decoded``.
+def encode_documents(docs: DataFrame, content: str, id_col: str = "doc_id", text_col: str = "text", chars_at_once: int = 1_000_000) -> DataFrame:
+    """(id, ids, decoded) for every row of ``docs``.
 
     ``ids`` are the token ids of the whole text without added special tokens
     (those spelled in the text count), ``decoded`` the text that the ids stand
-    for.  A null or empty text has no ids and decodes to an empty text.
+    for.  A null or empty text has no ids and decodes to an empty text.  Rows are
+    kept as they are, repeated and null ids included.  ``chars_at_once`` bounds
+    what a task returns at a time, beyond the length of a single document.
     """
-    file = spark.sparkContext.broadcast(content)
+    file = docs.sparkSession.sparkContext.broadcast(content)
 
-    def batches(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = tokenizer(file.value)
-        for texts in series:
-            ids = [own.encode(t) if isinstance(t, str) else np.empty(0, dtype=np.int32) for t in texts]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([own.decode(i) for i in ids], dtype=object)})
-
-    return F.pandas_udf(batches, "ids array<int>, decoded string")
+        for batch in batches:
+            sizes = batch["text"].str.len().fillna(0).astype("int64")
+            for _, few in batch.groupby(sizes.cumsum() // chars_at_once):
+                ids = [own.encode(t) if isinstance(t, str) else np.empty(0, dtype=np.int32) for t in few["text"]]
+                yield pd.DataFrame({"id": few["id"].to_numpy(), "ids": pd.Series(ids, dtype=object), "decoded": pd.Series([own.decode(i) for i in ids], dtype=object)})
+
+    # As text, an id keeps all its digits beside null ones.
+    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    found = rows.mapInPandas(encode, "id string, ids array<int>, decoded string")
+    return found.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "ids", "decoded")

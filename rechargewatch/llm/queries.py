@@ -135,8 +135,7 @@ def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
 def fragment_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document by forced boundaries, and the text they
     decode to, as digests."""
-    encode = fragments.encode_fragments(spark, read_tokenizer(WORD_BPE).decode())
-    found = table(spark, base_dir, "documents").select("doc_id", encode(F.col("text")).alias("found")).select("doc_id", "found.*")
+    found = fragments.encode_documents(table(spark, base_dir, "documents"), read_tokenizer(WORD_BPE).decode())
     listed = F.array_join(F.col("ids").cast("array<string>"), " ")
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

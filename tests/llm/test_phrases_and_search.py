@@ -89,19 +89,20 @@ def word_file(tokenizer_dir) -> str:
         return f.read()
 
 
-def test_fragments_encode_like_the_library(texts, spark, word_file):
+def test_fragments_encode_like_the_library(texts, word_file):
     from tokenizers import Tokenizer
 
     library, draw = Tokenizer.from_str(word_file), random.Random(3)
     odd = ["It's DON'T\x1cx\x85y\xa0z", "a</w>b <|endoftext|>c<|startoftext|>", "İΑΣ ΑΣ. é ́x", "zqxj" * 3000, "\x00\x7f", "½ ١٢٣ 　漢字かな 😀😀", None, "", " "]
     odd += ["".join(chr(draw.choice([draw.randrange(1, 600), draw.randrange(0x20, 0x7F), draw.randrange(0xE000, 0x20000)])) for _ in range(100)) for _ in range(100)]
-    encode = fragments.encode_fragments(spark, word_file)
-    rows = texts(odd).select("doc_id", encode("text").alias("found")).collect()
-    assert len(rows) == len(odd)
+    names = [2**60 + 1 + i for i in range(len(odd))]
+    names[3] = None
+    rows = fragments.encode_documents(texts(odd, names), word_file, chars_at_once=500).collect()
+    assert sorted(r.doc_id or 0 for r in rows) == sorted(i or 0 for i in names)
     for row in rows:
-        ids = library.encode(odd[row.doc_id] or "", add_special_tokens=False).ids
-        assert row.found.ids == ids
-        assert row.found.decoded == library.decode(ids, skip_special_tokens=False)
+        ids = library.encode(odd[names.index(row.doc_id)] or "", add_special_tokens=False).ids
+        assert row.ids == ids
+        assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
 def test_words_are_cut_where_no_token_reaches_over(word_file):
