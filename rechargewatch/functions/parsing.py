@@ -74,9 +74,17 @@ def field_text(value: Column, parsed: Column, name: str) -> Column:
     return F.when(text.rlike(_RENDERED_NUMBER) & same, written).otherwise(text)
 
 
-def is_json_object(body: Column) -> Column:
-    """True when the parsed body is one whole JSON object."""
-    return F.coalesce(body["body"].isNotNull() & (body["end"] == 1) & body[MALFORMED_FIELD].isNull(), F.lit(False))
+def is_json_object(value: Column, body: Column) -> Column:
+    """True when the message is one whole JSON object.
+
+    Text after the object could pass for further members of the enclosing one,
+    as in ``{...},"x":1``.  Between brackets instead of braces no such text is
+    valid, and the message must be the only element.  That is tried only where
+    a comma follows a brace, as few messages need it.
+    """
+    whole = body["body"].isNotNull() & (body["end"] == 1) & body[MALFORMED_FIELD].isNull()
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(whole & (~value.rlike(r"\}\s*,") | alone), F.lit(False))
 
 
 def money_from_text(text: Column) -> Column:

@@ -1,11 +1,10 @@
 """Attaching province names to records.
 
-The dimension is joined with a broadcast hash join only after its row count
-has been checked against ``broadcast_limit``; a larger dimension falls back
-to a shuffled join so the plan never ships an unbounded table to every
-executor.  The join is a left outer equi-join on the code text as sent (no
-trimming), and a missing, empty or unnamed code becomes ``UNKNOWN`` so no
-record is lost or multiplied.
+Spark broadcasts the dimension if it is below its size threshold
+(``spark.sql.autoBroadcastJoinThreshold``) and shuffles both sides otherwise.  The
+join is a left outer equi-join on the code text as sent (no trimming), and a
+missing, empty or unnamed code becomes ``UNKNOWN`` so no record is lost or
+multiplied.
 """
 
 from __future__ import annotations
@@ -16,26 +15,10 @@ from pyspark.sql import functions as F
 from rechargewatch.operators.dimension import UNKNOWN
 from rechargewatch.operators.parse import NOTIFICATION, REQUEST
 
-# Largest dimension (rows) that is broadcast to every executor.
-DEFAULT_BROADCAST_LIMIT = 1_000_000
 
-
-def bounded_broadcast(small: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``limit`` rows.
-
-    The count is one cheap job over the small side; above the limit the frame
-    is returned unmarked and the planner (with AQE) chooses the join.
-    """
-    rows = small.limit(limit + 1).count()
-    return F.broadcast(small) if rows <= limit else small
-
-
-def prepare_dimension(dimension: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """The dimension renamed for joining, broadcast when its size allows."""
-    dim = dimension.select(
-        F.col("province_code").alias("_dim_code"), F.col("province").alias("_dim_name")
-    )
-    return bounded_broadcast(dim, broadcast_limit)
+def prepare_dimension(dimension: DataFrame) -> DataFrame:
+    """The dimension renamed for joining."""
+    return dimension.select(F.col("province_code").alias("_dim_code"), F.col("province").alias("_dim_name"))
 
 
 def attach_prepared(df: DataFrame, prepared: DataFrame, code_col: str = "province_code") -> DataFrame:
@@ -46,21 +29,12 @@ def attach_prepared(df: DataFrame, prepared: DataFrame, code_col: str = "provinc
     )
 
 
-def attach_province(
-    df: DataFrame,
-    dimension: DataFrame,
-    code_col: str = "province_code",
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
+def attach_province(df: DataFrame, dimension: DataFrame, code_col: str = "province_code") -> DataFrame:
     """``df`` plus a ``province`` column named by ``dimension``."""
-    return attach_prepared(df, prepare_dimension(dimension, broadcast_limit), code_col)
+    return attach_prepared(df, prepare_dimension(dimension), code_col)
 
 
-def unknown_province_codes(
-    records: DataFrame,
-    dimension: DataFrame,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
+def unknown_province_codes(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """Codes the dimension cannot name, with notification and request counts.
 
     A null code stands for a missing one and ``''`` for an empty one.  Valid
@@ -73,7 +47,7 @@ def unknown_province_codes(
         F.count_if(F.col("kind") == NOTIFICATION).alias("notification_count"),
         F.count_if(F.col("kind") == REQUEST).alias("request_count"),
     )
-    prepared = prepare_dimension(dimension, broadcast_limit)
+    prepared = prepare_dimension(dimension)
     named = counted.join(prepared, F.col("province_code") == F.col("_dim_code"), "left")
     return named.where(F.col("_dim_name").isNull()).select(*counted.columns)
 

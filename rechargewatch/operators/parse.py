@@ -52,7 +52,7 @@ def classify_log(log: DataFrame) -> DataFrame:
     )
     body = F.col("body")
     fields = [field_text(F.col("value"), body, name).alias(alias) for name, alias in BODY_FIELDS.items()]
-    typed = parsed.select(*POSITION_COLUMNS, "value", is_json_object(body).alias("is_object"), *fields)
+    typed = parsed.select(*POSITION_COLUMNS, "value", is_json_object(F.col("value"), body).alias("is_object"), *fields)
 
     service = F.lower(F.col("service_name"))
     kind = (

@@ -26,7 +26,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_log_table(spark, table_path(base_dir, LOG_TABLE))
+    return read_log_table(spark, table_path(base_dir, LOG_TABLE), min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def province_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ batch_id)`` of a Parquet table and resolves a field to its value from the
 latest batch that wrote it.  A replayed batch replaces its own partitions.
 ``add`` turns per-batch increments into absolute values: the value a field
 had after the previous batches plus this batch's increment.  The keys a
-batch touched (a handful of days) are listed as a filter on the ``key``
-partition column, so the read is pruned to their partitions; an unusually
-wide batch falls back to a semi-join.
+batch touched (its days) are listed as a filter on the ``key`` partition column,
+so the read is pruned to their partitions.
 
 ``compact`` folds the committed batches into a companion table holding the
 latest value of every field, which reads combine with later batches, so the
@@ -28,11 +27,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rechargewatch.sinks.tables import latest_through, publish_through, read_if_present
+from rechargewatch.sinks.tables import OwnFiles, Totals, compacted_path, latest_totals, new_folder, publish_through, read_if_present
 
 STORE_PARTITIONS = ["key", "run_id", "batch_id"]
-# Most touched keys listed as a partition filter; beyond it a semi-join.
-MAX_LISTED_KEYS = 10_000
 
 
 class ParquetCounterStore:
@@ -41,6 +38,7 @@ class ParquetCounterStore:
     def __init__(self, path: str, value_type: str = "decimal(38,2)"):
         self.path = path
         self.value_type = value_type
+        self.own = OwnFiles()
 
     def put(self, rows: DataFrame, run_id: str, batch_id: int) -> None:
         """Store ``key, field, value`` rows as the values after ``batch_id``."""
@@ -58,6 +56,7 @@ class ParquetCounterStore:
             .partitionBy(*STORE_PARTITIONS)
             .parquet(self.path)
         )
+        self.own.wrote(run_id, batch_id, self.path, f"run_id={run_id}/batch_id={int(batch_id)}")
 
     def add(self, deltas: DataFrame, run_id: str, batch_id: int, keys: list[str] | None = None) -> None:
         """Store previous values plus ``deltas`` (``key, field, value``) for ``batch_id``.
@@ -67,14 +66,9 @@ class ParquetCounterStore:
         ``keys`` may name the keys of ``deltas`` when the caller knows them.
         """
         spark = deltas.sparkSession
-        touched = deltas.select("key").distinct()
         if keys is None:
-            keys = [r["key"] for r in touched.limit(MAX_LISTED_KEYS + 1).collect()]
-        listed = keys
-        if len(listed) <= MAX_LISTED_KEYS:
-            prev = self.read(spark, run_id, before_batch=batch_id, key_list=listed)
-        else:
-            prev = self.read(spark, run_id, before_batch=batch_id, keys=touched)
+            keys = [r["key"] for r in deltas.select("key").distinct().collect()]
+        prev = self.read(spark, run_id, before_batch=batch_id, key_list=keys)
         totals = deltas.alias("d").join(prev.alias("p"), ["key", "field"], "left").select(
             "key",
             "field",
@@ -87,7 +81,6 @@ class ParquetCounterStore:
         spark: SparkSession,
         run_id: str | None = None,
         before_batch: int | None = None,
-        keys: DataFrame | None = None,
         key_list: list[str] | None = None,
     ) -> DataFrame:
         """Current value of every counter: the one from its latest batch."""
@@ -98,54 +91,34 @@ class ParquetCounterStore:
             return spark.createDataFrame([], f"key string, field string, value {self.value_type}")
         if run_id is not None:
             rows = rows.where(F.col("run_id") == run_id)
-            through = latest_through(spark, self.path, run_id, before_batch)
-            if through is not None:
-                compacted = spark.read.schema(
-                    f"field string, value {self.value_type}, key string, run_id string, through long"
-                ).parquet(self.compacted_path)
-                compacted = compacted.where(
-                    (F.col("run_id") == run_id) & (F.col("through") == through)
-                ).withColumnRenamed("through", "batch_id")
-                rows = compacted.unionByName(rows.where(F.col("batch_id") > through))
+            totals = latest_totals(spark, self.path, run_id, before_batch)
+            if totals is not None:
+                folded = spark.read.schema(f"field string, value {self.value_type}, key string").parquet(totals.folder)
+                folded = folded.withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(totals.through).cast("long")})
+                rows = folded.unionByName(rows.where(F.col("batch_id") > totals.through))
         if before_batch is not None:
             rows = rows.where(F.col("batch_id") < before_batch)
         if key_list is not None:
             rows = rows.where(F.col("key").isin(key_list))
-        if keys is not None:
-            rows = rows.join(keys, "key", "left_semi")
         return rows.groupBy("key", "field").agg(
             F.max_by("value", "batch_id").cast(self.value_type).alias("value")
         )
 
-    # Compaction: the latest value of every field up to a committed batch,
-    # kept in a companion table that reads combine with later batches.
-
-    @property
-    def compacted_path(self) -> str:
-        return self.path.rstrip("/") + "_compacted"
-
     def compact(self, spark: SparkSession, run_id: str, committed_through: int) -> None:
         """Fold batches up to ``committed_through`` into one value per field.
 
         Only committed batches may be folded.  The new values count once all of
-        them are stored, so an interrupted compaction changes nothing.
+        them are stored, so an interrupted compaction changes nothing.  What this
+        process wrote of the batches folded the time before is removed.
         """
+        done = latest_totals(spark, self.path, run_id)
+        if done and done.through >= committed_through:
+            return
         latest = self.read(spark, run_id, before_batch=committed_through + 1)
-        out = latest.select(
-            "field",
-            "value",
-            "key",
-            F.lit(run_id).alias("run_id"),
-            F.lit(int(committed_through)).cast("long").alias("through"),
-        )
-        (
-            out.hint("rebalance", "key")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("key", "run_id", "through")
-            .parquet(self.compacted_path)
-        )
-        publish_through(spark, self.path, run_id, committed_through)
+        totals = Totals(int(committed_through), new_folder(compacted_path(self.path)))
+        latest.select("field", "value", "key").hint("rebalance", "key").write.partitionBy("key").parquet(totals.folder)
+        pointer = publish_through(spark, self.path, run_id, totals)
+        self.own.compacted(spark, run_id, committed_through, [totals.folder, pointer])
 
 
 class RedisCounterStore:

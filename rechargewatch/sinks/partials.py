@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rechargewatch.sinks.tables import compact, read_current, read_partials, write_batch_partition
+from rechargewatch.sinks.tables import OwnFiles, compact, read_current, read_if_present, read_partials, write_batch_partition
 
 
 class ParquetPartials:
     def __init__(self, base_dir: str):
         self.base_dir = base_dir
+        self.own: dict[str, OwnFiles] = {}
 
     def path(self, table: str) -> str:
         return os.path.join(self.base_dir, table)
 
     def write(self, table: str, df: DataFrame, run_id: str, batch_id: int) -> None:
         write_batch_partition(df, self.path(table), run_id, batch_id)
+        self.own.setdefault(table, OwnFiles()).wrote(run_id, batch_id, os.path.join(self.path(table), f"run_id={run_id}", f"batch_id={batch_id}"))
 
     def read(self, spark: SparkSession, table: str, run_id: str | None = None) -> DataFrame:
         """Rows of the table whose sums are its totals (compacted totals included)."""
@@ -35,8 +37,16 @@ class ParquetPartials:
             return read_partials(spark, self.path(table))
         return read_current(spark, self.path(table), run_id)
 
+    def holds(self, spark: SparkSession, table: str) -> bool:
+        """Whether any batch has written the table."""
+        return read_if_present(spark, self.path(table), "run_id string, batch_id long") is not None
+
     def compact(self, spark: SparkSession, table: str, keys, measures, run_id: str, committed_through: int) -> None:
-        compact(spark, self.path(table), keys, measures, run_id, committed_through)
+        """Fold committed batches into totals and remove what this process wrote
+        of the batches folded the time before."""
+        made = compact(spark, self.path(table), keys, measures, run_id, committed_through)
+        if made:
+            self.own.setdefault(table, OwnFiles()).compacted(spark, run_id, committed_through, made)
 
 
 class JdbcPartials:
@@ -60,26 +70,32 @@ class JdbcPartials:
         self.column_types = {"run_id": "VARCHAR(64)", **(column_types or {})}
         self.max_decimal_precision = max_decimal_precision
 
-    def _execute(self, spark: SparkSession, sql: str, params: list) -> None:
-        """Run one statement on a driver-side connection (autocommit)."""
+    def _execute(self, spark: SparkSession, *statements: tuple[str, list]) -> None:
+        """Run statements in one transaction on a driver-side connection."""
         jvm = spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
             props.setProperty(k, v)
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
-            stmt = conn.prepareStatement(sql)
-            for i, p in enumerate(params, start=1):
-                if isinstance(p, int):
-                    stmt.setLong(i, p)
-                else:
-                    stmt.setString(i, p)
-            stmt.executeUpdate()
-            stmt.close()
+            conn.setAutoCommit(False)
+            for sql, params in statements:
+                stmt = conn.prepareStatement(sql)
+                for i, p in enumerate(params, start=1):
+                    if isinstance(p, int):
+                        stmt.setLong(i, p)
+                    else:
+                        stmt.setString(i, p)
+                stmt.executeUpdate()
+                stmt.close()
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
         finally:
             conn.close()
 
-    def _exists(self, spark: SparkSession, table: str) -> bool:
+    def holds(self, spark: SparkSession, table: str) -> bool:
         jvm = spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
@@ -100,12 +116,11 @@ class JdbcPartials:
     def write(self, table: str, df: DataFrame, run_id: str, batch_id: int) -> None:
         spark = df.sparkSession
         tagged = df.withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(int(batch_id)).cast("long")})
-        if self._exists(spark, table):
+        if self.holds(spark, table):
             q = self.quote
             self._execute(
                 spark,
-                f"DELETE FROM {table} WHERE {q}run_id{q} = ? AND {q}batch_id{q} = ?",
-                [run_id, int(batch_id)],
+                (f"DELETE FROM {table} WHERE {q}run_id{q} = ? AND {q}batch_id{q} = ?", [run_id, int(batch_id)]),
             )
         decimals = {f.name: f.dataType for f in tagged.schema if isinstance(f.dataType, T.DecimalType)}
         declared = {n: f"DECIMAL({min(t.precision, self.max_decimal_precision)}, {t.scale})" for n, t in decimals.items()}
@@ -117,8 +132,20 @@ class JdbcPartials:
         writer.save()
 
     def compact(self, spark: SparkSession, table: str, keys, measures, run_id: str, committed_through: int) -> None:
-        """Not offered: Spark's JDBC writer cannot replace rows in one transaction."""
-        raise NotImplementedError("compaction of JDBC partial tables is not supported")
+        """Put one row of totals for each key in place of the rows of all batches up
+        to ``committed_through``, in one transaction of the database."""
+        q = self.quote
+        run, batch = f"{q}run_id{q}", f"{q}batch_id{q}"
+        named = ", ".join(f"{q}{k}{q}" for k in keys)
+        columns, sums = ", ".join(f"{q}{m}{q}" for m in measures), ", ".join(f"SUM({q}{m}{q})" for m in measures)
+        # Totals have a number that no batch has until the batches are gone.
+        insert = f"INSERT INTO {table} ({named}, {columns}, {run}, {batch}) SELECT {named}, {sums}, {run}, -1 FROM {table} WHERE {run} = ? AND {batch} <= ? GROUP BY {named}, {run}"
+        self._execute(
+            spark,
+            (insert, [run_id, int(committed_through)]),
+            (f"DELETE FROM {table} WHERE {run} = ? AND {batch} BETWEEN 0 AND ?", [run_id, int(committed_through)]),
+            (f"UPDATE {table} SET {batch} = ? WHERE {run} = ? AND {batch} = -1", [int(committed_through), run_id]),
+        )
 
     def read(self, spark: SparkSession, table: str, run_id: str | None = None) -> DataFrame:
         reader = spark.read.format("jdbc").option("url", self.url).option("dbtable", table)

@@ -11,6 +11,9 @@ fails the batch.
 from __future__ import annotations
 
 import json
+import os
+import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,14 +66,20 @@ def sum_partials(partials: DataFrame, keys: list[str], measures: dict[str, str])
 
 # Compaction
 #
-# Committed batches of a partial table are folded into a companion table of
-# totals, ``<path>_compacted``, partitioned by ``run_id`` and ``through`` (the
-# last batch folded in).  When they are complete, one row in a pointer table
-# names them; readers take the totals named last plus the partial rows of later
-# batches.  A compaction that was interrupted wrote no pointer, so it changes
-# nothing and can be repeated.  The old partial files are left in place for
-# retention to remove.  Batches that could still be replayed (after the
-# last committed one) are never folded.
+# Committed batches of a partial table are folded into totals, each time in a new
+# folder under ``<path>_compacted``.  When they are complete, one row in a pointer
+# table names the folder and the last batch folded in; readers take the totals
+# named last plus the partial rows of later batches.  A compaction that was
+# interrupted wrote no pointer, so it changes nothing and can be repeated.
+# Batches that could still be replayed (after the last committed one) are never
+# folded.  ``OwnFiles`` removes what newer totals replace.
+
+
+class Totals(NamedTuple):
+    """Complete totals of a run: the last batch in them and their folder."""
+
+    through: int
+    folder: str
 
 
 def compacted_path(path: str) -> str:
@@ -81,21 +90,60 @@ def pointer_path(path: str) -> str:
     return path.rstrip("/") + "_compacted_through"
 
 
-def latest_through(spark: SparkSession, path: str, run_id: str, before_batch: int | None = None) -> int | None:
-    """The last batch of the newest complete totals, None without any."""
-    found = read_if_present(spark, pointer_path(path), "run_id string, through long")
-    if found is None:
+def latest_totals(spark: SparkSession, path: str, run_id: str, before_batch: int | None = None) -> Totals | None:
+    """The newest complete totals, None without any."""
+    reader = spark.read.schema("run_id string, through long, folder string")
+    # Older pointers may be removed while they are listed.
+    reader = reader.option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true")
+    if read_if_present(spark, pointer_path(path), "run_id string") is None:
         return None
-    found = found.where(F.col("run_id") == run_id)
+    found = reader.parquet(pointer_path(path)).where(F.col("run_id") == run_id)
     if before_batch is not None:
         found = found.where(F.col("through") < before_batch)
-    return found.agg(F.max("through")).first()[0]
+    row = found.agg(F.max(F.struct("through", "folder")).alias("last")).first()["last"]
+    return row and Totals(row["through"], row["folder"])
+
+
+def new_folder(path: str) -> str:
+    return os.path.join(path, uuid.uuid4().hex)
 
 
-def publish_through(spark: SparkSession, path: str, run_id: str, through: int) -> None:
-    """Make the totals up to ``through`` the current ones.  They must be complete."""
-    row = spark.createDataFrame([(run_id, int(through))], "run_id string, through long")
-    row.coalesce(1).write.mode("append").parquet(pointer_path(path))
+def publish_through(spark: SparkSession, path: str, run_id: str, totals: Totals) -> str:
+    """Make ``totals`` the current ones; they must be complete.  Returns the
+    folder of the pointer."""
+    folder = new_folder(pointer_path(path))
+    row = spark.createDataFrame([(run_id, *totals)], "run_id string, through long, folder string")
+    row.coalesce(1).write.parquet(folder)
+    return folder
+
+
+class OwnFiles:
+    """What one process wrote to a table, batch by batch.
+
+    What a compaction replaces is removed at the next one: by then no reader
+    that had begun before still needs it.  Files of earlier processes stay.
+    """
+
+    def __init__(self) -> None:
+        self.needed: list[tuple[str, int, tuple[str, str]]] = []
+        self.replaced: list[tuple[str, str]] = []
+
+    def wrote(self, run_id: str, batch_id: int, folder: str, part: str = "") -> None:
+        """A batch went to ``folder``, or to ``part`` of the folders in it."""
+        if (run_id, batch_id, (folder, part)) not in self.needed:
+            self.needed.append((run_id, batch_id, (folder, part)))
+
+    def compacted(self, spark: SparkSession, run_id: str, through: int, made: list[str]) -> None:
+        """``made`` replaces all batches of the run up to ``through``."""
+        path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for folder, part in self.replaced:
+            top = path_of(folder)
+            files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            for target in [path_of(x.getPath(), part) for x in files.listStatus(top)] if part else [top]:
+                files.delete(target, True)
+        old = [x for x in self.needed if x[0] == run_id and x[1] <= through]
+        self.replaced = [folder for _, _, folder in old]
+        self.needed = [x for x in self.needed if x not in old] + [(run_id, through, (f, "")) for f in made]
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -108,24 +156,19 @@ def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -
         return None
 
 
-def read_current(spark: SparkSession, path: str, run_id: str, through: int | None = None) -> DataFrame:
+def read_current(spark: SparkSession, path: str, run_id: str) -> DataFrame:
     """Rows of a run whose sums equal the table's totals.
 
-    The latest compacted totals (as batch ``through``) plus the partial rows
-    of later batches, or all partial rows when nothing was compacted.
+    The latest compacted totals (as their last batch) plus the partial rows of
+    later batches, or all partial rows when nothing was compacted.
     """
-    if through is None:
-        through = latest_through(spark, path, run_id)
+    totals = latest_totals(spark, path, run_id)
     partials = read_partials(spark, path, run_id)
-    if through is None:
+    if totals is None:
         return partials
-    newer = partials.where(F.col("batch_id") > through)
-    totals = (
-        spark.read.parquet(compacted_path(path))
-        .where((F.col("run_id") == run_id) & (F.col("through") == through))
-        .withColumnRenamed("through", "batch_id")
-    )
-    return totals.select(*newer.columns).unionByName(newer)
+    newer = partials.where(F.col("batch_id") > totals.through)
+    folded = spark.read.parquet(totals.folder).withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(totals.through).cast("long")})
+    return folded.select(*newer.columns).unionByName(newer)
 
 
 def compact(
@@ -135,20 +178,15 @@ def compact(
     measures: dict[str, str],
     run_id: str,
     committed_through: int,
-) -> None:
+) -> list[str]:
     """Fold the committed batches (up to ``committed_through``) into totals.
 
-    Writing the same ``through`` again replaces that partition, so running a
-    compaction twice changes nothing.
+    Returns the folders made; none if these batches are in the totals already.
     """
+    done = latest_totals(spark, path, run_id)
+    if done and done.through >= committed_through:
+        return []
     current = read_current(spark, path, run_id).where(F.col("batch_id") <= committed_through)
-    totals = sum_partials(current, keys, measures).withColumns(
-        {"run_id": F.lit(run_id), "through": F.lit(int(committed_through)).cast("long")}
-    )
-    (
-        totals.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id", "through")
-        .parquet(compacted_path(path))
-    )
-    publish_through(spark, path, run_id, committed_through)
+    totals = Totals(int(committed_through), new_folder(compacted_path(path)))
+    sum_partials(current, keys, measures).coalesce(1).write.parquet(totals.folder)
+    return [totals.folder, publish_through(spark, path, run_id, totals)]

@@ -29,17 +29,14 @@ LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 def read_log_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """A stored dump of the topic (Parquet), one row per message.
 
-    Parsing JSON bodies is CPU-bound, so a dump that Spark would read in
-    fewer tasks than the cluster has cores (a single small file, say) is
-    spread round-robin over ``min_partitions`` tasks (default: the default
-    parallelism) first.  A large dump has many splits and is read as is,
-    with no extra shuffle.
+    Parsing JSON bodies is CPU-bound, so a dump that Spark would read in few
+    tasks (a single small file, say) can be spread over ``min_partitions`` first.
     """
     df = spark.read.parquet(path).select(*LOG_COLUMNS)
-    return spread(spark, df, min_partitions)
+    return spread(df, min_partitions) if min_partitions else df
 
 
-def spread(spark: SparkSession, df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     """``df`` repartitioned round-robin to ``min_partitions`` if it has fewer.
 
     Round-robin rather than hashing on a key: replayed copies of one message
@@ -47,17 +44,14 @@ def spread(spark: SparkSession, df: DataFrame, min_partitions: int | None = None
     share of the rows.  Spark sorts each input partition first, so a retried
     task sends the same rows to the same places.
     """
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    return df.repartition(min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
 
 
 def read_log_lines(spark: SparkSession, path: str, topic: str = "file") -> DataFrame:
     """A JSON-lines log file or directory, one message body per line.
 
-    Files carry no topic positions, so the line's file and byte offset stand
-    in for partition and offset; both are stable across re-reads.
+    Files carry no topic positions: all lines count as partition 0, with a
+    growing number as offset.
     """
     lines = spark.read.text(path)
     return lines.select(
@@ -112,7 +106,11 @@ def kafka_options(
 
 def kafka_log_stream(spark: SparkSession, **kafka_args) -> DataFrame:
     """The log topic as a stream, mapped onto the common log columns."""
-    raw = spark.readStream.format("kafka").options(**kafka_options(**kafka_args)).load()
+    return kafka_columns(spark.readStream.format("kafka").options(**kafka_options(**kafka_args)).load())
+
+
+def kafka_columns(raw: DataFrame) -> DataFrame:
+    """Messages as Spark's Kafka source gives them, as the common log columns."""
     return raw.select(
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),

@@ -19,6 +19,10 @@ returns, i.e. after every sink is written; an error in any sink fails the
 batch.  A batch with no rows writes nothing, and a batch without usable
 records writes only its rejects.  ``run_id`` comes from the checkpoint, so a
 restart keeps it.
+
+Every ``compact_every`` batches, the batches committed by then are folded into
+totals before the next one is written, so that a stream can run for months
+without its tables growing by every batch.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -34,7 +39,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rechargewatch.functions.parsing import TOTAL_MONEY
-from rechargewatch.operators import counters, dimension, enrich, facts, parse, reports
+from rechargewatch.operators import counters, dimension, enrich, facts, history, parse, reports
+from rechargewatch.plans.workspace import checkpoint_base
 from rechargewatch.sinks.counters import ParquetCounterStore
 from rechargewatch.sinks.partials import ParquetPartials
 from rechargewatch.sinks.tables import run_id_for, run_id_of, sum_partials
@@ -75,9 +81,9 @@ class RechargeReportStream:
         province_lines: Callable[[SparkSession], DataFrame],
         daily_store=None,
         minute_store=None,
-        broadcast_limit: int = enrich.DEFAULT_BROADCAST_LIMIT,
         sink_threads: int = 8,
         partials=None,
+        compact_every: int = 500,
     ):
         self.output_dir = output_dir
         self.partials = partials or ParquetPartials(output_dir)
@@ -85,8 +91,9 @@ class RechargeReportStream:
         self.province_lines = province_lines
         self.daily_store = daily_store or ParquetCounterStore(self.path(DAILY_COUNTERS))
         self.minute_store = minute_store or ParquetCounterStore(self.path(MINUTE_COUNTERS), "long")
-        self.broadcast_limit = broadcast_limit
         self.sink_threads = sink_threads
+        self.compact_every = compact_every
+        self.compacted: tuple[str | None, int] = (None, -1)
         self.run_id: str | None = None
 
     def path(self, table: str) -> str:
@@ -98,12 +105,41 @@ class RechargeReportStream:
         self.partials.write(table, df, self.run_id, batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._compact_if_due(batch.sparkSession, batch_id)
         records = parse.classify_log(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process(records, batch_id)
         finally:
             records.unpersist()
 
+    def _compact_if_due(self, spark: SparkSession, batch_id: int) -> None:
+        """Before a batch is processed, all earlier ones are committed."""
+        if self.compacted[0] != self.run_id:
+            # After a start, counted from the last compaction that may be missing.
+            self.compacted = (self.run_id, (batch_id - 1) // self.compact_every * self.compact_every - 1)
+        if batch_id - 1 - self.compacted[1] >= self.compact_every:
+            self.compact(spark, batch_id - 1)
+            self.compacted = (self.run_id, batch_id - 1)
+
+    def store_history(self, log: DataFrame) -> None:
+        """Write the reports of a whole log as the first batch of a new run.
+
+        The log is read once for its rejects and once for a summary, from which
+        all reports follow.
+        """
+        checkpoint_base(log.sparkSession)
+        records = parse.classify_log(log)
+        self.rejects.write(QUARANTINE, parse.rejected_records(records), self.run_id, 0)
+        summed = history.summary(records).checkpoint()
+        names = dimension.province_dimension(self.province_lines(log.sparkSession))
+        named = enrich.attach_province(summed, names)
+        self.write_partial(HOUR_PROVINCE_FAILURES, history.hourly_province_failures(named), 0)
+        self.write_partial(PROVINCE_VOLUME, history.province_volume(named), 0)
+        self.write_partial(HOURLY_REVENUE, history.hourly_revenue(summed), 0)
+        self.write_partial(REQUEST_FAILURES, history.request_failure_counts(named), 0)
+        self.daily_store.put(counters.daily_counters(history.daily_kpis(summed)), self.run_id, 0)
+        self.minute_store.put(counters.minute_counters(history.minute_trend(summed)), self.run_id, 0)
+
     def _process(self, records: DataFrame, batch_id: int) -> None:
         usable = F.col("reason").isNull() & F.col("kind").isin(parse.NOTIFICATION, parse.REQUEST)
         valid_note = F.col("reason").isNull() & (F.col("kind") == parse.NOTIFICATION)
@@ -123,7 +159,7 @@ class RechargeReportStream:
             lines = self.province_lines(spark)
             # Kept for the batch, so that all its tables see the same names.
             state["names"] = dimension.province_dimension(lines).persist()
-            state["dim"] = enrich.prepare_dimension(state["names"], self.broadcast_limit)
+            state["dim"] = enrich.prepare_dimension(state["names"])
 
         self._run_all([count_batch, load_dimension])
         flags = state["flags"]
@@ -203,11 +239,11 @@ class RechargeReportStream:
         """
         for table in tables or list(PARTIAL_LAYOUT):
             keys, measures = PARTIAL_LAYOUT[table]
-            self.partials.compact(spark, table, keys, measures, self.run_id, committed_through)
+            if self.partials.holds(spark, table):
+                self.partials.compact(spark, table, keys, measures, self.run_id, committed_through)
         if tables is None:
             for store in (self.daily_store, self.minute_store):
-                if hasattr(store, "compact"):
-                    store.compact(spark, self.run_id, committed_through)
+                store.compact(spark, self.run_id, committed_through)
 
     # Reading results back
 
@@ -230,6 +266,28 @@ class RechargeReportStream:
     def minute_counter_rows(self, spark: SparkSession) -> DataFrame:
         return self.minute_store.read(spark, self.run_id)
 
+    def report_rows(self, spark: SparkSession) -> DataFrame:
+        """The five stored reports in one table: ``report, bucket, province,
+        measure, value``, with nulls where a report has no bucket or province."""
+        minutes = self.minute_counter_rows(spark).select(F.col("field").alias("minute"), F.col("value").alias("success_count"))
+        stored = [
+            ("daily", self.daily_totals(spark), "day", ["order_count", "amount", "success_count", "latency_ms"]),
+            ("minute", minutes, "minute", ["success_count"]),
+            ("hour_province", self.totals(spark, HOUR_PROVINCE_FAILURES), "hour", ["failure_count"]),
+            ("province", self.totals(spark, PROVINCE_VOLUME), None, ["success_count", "order_count"]),
+            ("hour", self.totals(spark, HOURLY_REVENUE), "hour", ["success_count", "amount"]),
+        ]
+        parts = []
+        for report, rows, bucket, measures in stored:
+            keys = {
+                "report": F.lit(report),
+                "bucket": F.col(bucket) if bucket else F.lit(None).cast("string"),
+                "province": F.col("province") if "province" in rows.columns else F.lit(None).cast("string"),
+            }
+            wide = rows.select(*[c.alias(k) for k, c in keys.items()], *[F.col(m).cast(TOTAL_MONEY).alias(m) for m in measures])
+            parts.append(wide.unpivot(list(keys), measures, "measure", "value"))
+        return reduce(DataFrame.unionByName, parts)
+
     def quarantine(self, spark: SparkSession) -> DataFrame:
         try:
             rows = self.rejects.read(spark, QUARANTINE, self.run_id)

@@ -16,6 +16,9 @@ from rechargewatch.sources.log import LOG_SCHEMA
 
 GOOD = '{"serviceName":"reChargeNotifyReq","requestId":"20260501101010123","bussinessRst":"0000","chargefee":50,"receiveNotifyTime":"20260501101011123"}'
 
+# Text that would complete an enclosing object or array.
+TRAILING = [GOOD + x for x in (',"x":1', ',"body":{"a":1}', ',"end":1', ',"end":1}', ',"end":1},{"a":1', "],[1", ',"end":1}]', "," + GOOD)]
+
 
 def log(spark, *values):
     return spark.createDataFrame([("t", 0, i, dt.datetime(2026, 5, 1), v) for i, v in enumerate(values)], LOG_SCHEMA)
@@ -40,7 +43,7 @@ def test_amounts_are_read_as_written(spark, written, amount):
     assert row.reason == (None if amount else "bad_amount")
 
 
-@pytest.mark.parametrize("value", [GOOD + " junk", GOOD + GOOD, GOOD + "} x", GOOD.replace('"', "'"), GOOD.replace("50", "NaN"), "[]", "null", "", None, "3"])
+@pytest.mark.parametrize("value", [GOOD + " junk", GOOD + GOOD, GOOD + "} x", GOOD.replace('"', "'"), GOOD.replace("50", "NaN"), *TRAILING, "[]", "null", "", None, "3"])
 def test_invalid_bodies_are_malformed(spark, value):
     assert parse.classify_log(log(spark, value)).first().reason == "malformed_json"
 

@@ -63,5 +63,5 @@ def test_starting_offsets_from_saved_positions(spark, sf001):
 def test_small_dump_is_spread_over_cores(spark, sf001):
     log = read_log_table(spark, os.path.join(sf001, "recharge_log.parquet"), min_partitions=6)
     assert log.rdd.getNumPartitions() >= 6
-    wide = spread(spark, log, 2)
+    wide = spread(log, 2)
     assert wide.rdd.getNumPartitions() == log.rdd.getNumPartitions()
