@@ -18,6 +18,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 PIECE = re.compile(r"[^ \t\n\r\f\v]+")
 # How the split pattern of these files divides a lower-case ASCII piece.
 ASCII_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t\n\r\f\va-z0-9]+")
+# What the normalizer or a definition of white space could treat in another way.
+NOT_PLAIN = re.compile(r"[^\t\n\r -~]")
 # Longer pieces and words are encoded anew each time, and so many shorter ones are kept.
-LONGEST_KEPT, MOST_KEPT = 64, 200_000
+LONGEST_KEPT, MOST_KEPT = 64, 300_000
 
 
 class Memory(dict):
@@ -55,7 +58,9 @@ def joined_pairs(tokens: list[str], suffix: str) -> set[str]:
 
 def cut(word: str, pairs: set[str]) -> list[str]:
     """The fragments of ``word`` between its forced boundaries."""
-    edges = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in pairs]
+    edges = [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in pairs]
+    if not edges:
+        return [word]
     return [word[i:j] for i, j in zip([0, *edges], [*edges, len(word)], strict=True)]
 
 
@@ -90,6 +95,11 @@ class FragmentTokenizer:
         ids = [t.id for fragment in inner for t in self.inner.tokenize(fragment)] + [t.id for t in self.last.tokenize(last)]
         return self.words.keep(word, array("I", ids).tobytes())
 
+    def words_of(self, text: str) -> list[str]:
+        if self.plain and not NOT_PLAIN.search(text):
+            return ASCII_WORD.findall(text.lower())
+        return [w for w, _ in self.split_words(self.normalize(text))]
+
     def encode_piece(self, piece: str) -> bytes:
         """Ids of a text without white space, as 32-bit integers."""
         ids, known = [], self.words
@@ -97,14 +107,13 @@ class FragmentTokenizer:
             if part in self.special:
                 ids.append(array("I", [self.special[part]]).tobytes())
                 continue
-            if self.plain and part.isascii() and part.isprintable():
-                words = ASCII_WORD.findall(part.lower())
-            else:
-                words = [w for w, _ in self.split_words(self.normalize(part))]
-            ids += [known.get(w) or self.encode_word(w) for w in words]
+            ids += [known.get(w) or self.encode_word(w) for w in self.words_of(part)]
         return self.pieces.keep(piece, b"".join(ids))
 
     def encode(self, text: str) -> np.ndarray:
+        if self.plain and not NOT_PLAIN.search(text) and not self.find_special.search(text):
+            known, word_ids = self.words.get, self.encode_word
+            return np.frombuffer(b"".join([known(w) or word_ids(w) for w in ASCII_WORD.findall(text.lower())]), dtype=np.int32)
         known, piece_ids = self.pieces.get, self.encode_piece
         return np.frombuffer(b"".join([known(p) or piece_ids(p) for p in PIECE.findall(text)]), dtype=np.int32)
 
