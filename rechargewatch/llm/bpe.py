@@ -90,7 +90,7 @@ def pack_documents(batches: Iterator[pd.DataFrame], parts: int, chunk_chars: int
     for batch in batches:
         for doc, text in zip(batch.iloc[:, 0].tolist(), batch.iloc[:, 1].tolist(), strict=True):
             pieces = PIECE.findall(text) if isinstance(text, str) else []
-            docs.append(None if pd.isna(doc) else int(doc))
+            docs.append(int(doc) if isinstance(doc, str) else None)
             sizes.append(len(pieces))
             places.append(np.array([words.setdefault(w, len(words)) for w in pieces], dtype="<u4"))
             chars += len(text) if isinstance(text, str) else 0
@@ -156,7 +156,8 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = spark.sparkContext.broadcast(ranks)
-    packed = docs.select(F.col(id_col).cast("long"), text_col).mapInPandas(lambda b: pack_documents(b, parts, chunk_chars), PACKED)
+    # As text, an id keeps all its digits beside null ones.
+    packed = docs.select(F.col(id_col).cast("long").cast("string"), text_col).mapInPandas(lambda b: pack_documents(b, parts, chunk_chars), PACKED)
     # The rows of a hash part meet; those with positions go anywhere.
     dealt = packed.repartition(parts, F.when(F.col("part") < 0, F.col("chunk")).otherwise(F.col("part").cast("long")))
     encoded = dealt.mapInPandas(lambda b: encode_words(b, table.value, split), PACKED)

@@ -46,17 +46,19 @@ class BenchmarkIndex(NamedTuple):
     shingle_words: int
 
 
-def split_symbols(text: str) -> str:
-    """A space for each character outside ASCII that is no letter, mark or
-    digit, so that curly quotes and dashes do not stick to words."""
+def plain_spelling(text: str) -> str:
+    """The text in one Unicode form, without invisible characters such as soft
+    hyphens, and with a space for each character outside ASCII that is no letter,
+    mark or digit, so that curly quotes and dashes do not stick to words."""
     if text.isascii():
         return text
-    symbols = [c for c in set(text) if not c.isascii() and not (unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd")]
-    return text.translate({ord(c): " " for c in symbols}) if symbols else text
+    text = unicodedata.normalize("NFC", text)
+    kinds = {c: unicodedata.category(c) for c in set(text) if not c.isascii()}
+    return text.translate({ord(c): "" if kind == "Cf" else " " for c, kind in kinds.items() if kind[0] not in "LM" and kind != "Nd"})
 
 
 def words_of(text: str | None) -> np.ndarray:
-    return word_hashes(split_symbols((text or "").lower()).encode("utf-8", "replace"), WORD_BYTES)[0]
+    return word_hashes(plain_spelling((text or "").lower()).encode("utf-8", "replace"), WORD_BYTES)[0]
 
 
 def window_prints(shingles: np.ndarray, width: int) -> np.ndarray:

@@ -9,7 +9,6 @@ as this one reports by chance.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +17,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 GRAM = 4
 UNKNOWN = "und"
 WORD_BITS = 63  # languages in one mask word
@@ -109,7 +107,7 @@ def identify(text: str | None, model: GramFilter) -> tuple[str, float]:
     ``und`` if the text is null or has no letter; the commonest language,
     with score 0, if no n-gram speaks for any.
     """
-    if not text or not LETTER.search(text) or not model.languages:
+    if not text or not any(map(str.isalpha, text)) or not model.languages:
         return UNKNOWN, 0.0
     hashes = gram_hashes(text)
     if not len(hashes):

@@ -195,7 +195,7 @@ def fit_toxicity(
     idf = np.log((1 + total) / (1 + seen)) + 1
     pairs = text_udf(lambda: lambda t: [x for pair in sorted(known_terms(t, terms).items()) for x in pair], "array<int>")
     rows = examples.select("id", "toxic", pairs(F.col("text")).alias("pairs")).collect()
-    return build_index(terms, idf, sorted((r.id, r.toxic, dict(zip(r.pairs[::2], r.pairs[1::2], strict=True))) for r in rows))
+    return build_index(terms, idf, [(r.id, r.toxic, dict(zip(r.pairs[::2], r.pairs[1::2], strict=True))) for r in sorted(rows)])
 
 
 def toxicity(text: Column, index: ExampleIndex, k: int = 15) -> Column:

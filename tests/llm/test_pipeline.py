@@ -24,3 +24,14 @@ def test_one_row_of_each_group_of_copies_stays(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "")
     assert sorted(map(tuple, kept.collect()), key=str) == [(4, one), (7, two), (None, "x y z")]
+
+
+def test_columns_of_any_name_are_kept(spark, tmp_path):
+    # A made-up key in a made-up text.
+    rows = [(1, "the password=hunter2222 is old", 30, "r", "p", "m"), (2, "nothing to see in this one", 26, "R", "P", "M")]
+    spark.createDataFrame(rows, "doc_id long, text string, n_chars long, row string, place string, Masked string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mask_secrets):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        assert sorted((r.doc_id, r["row"], r["place"], r["Masked"]) for r in out.collect()) == [(1, "r", "p", "m"), (2, "R", "P", "M")]
