@@ -14,6 +14,14 @@ from rechargewatch.llm.queries import BYTE_BPE, read_tokenizer, table
 from rechargewatch.plans.workspace import work_dir
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose nearest labelled examples are mostly toxic."""
     index = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels"))
@@ -26,10 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Ids may repeat or be missing, so rows are told apart by their place in
     the table; rows without an id come last.
     """
-    rows = docs.withColumn("row", F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.monotonically_increasing_id().alias("place")))
-    groups = simhash.near_duplicates(rows, id_col="row", shingle_words=4, max_distance=4)
-    copies = groups.where("row != component_id").select(F.col("row.place").alias("place"))
-    return rows.withColumn("place", F.col("row.place")).join(copies, "place", "left_anti").select(docs.columns)
+    row, place = free_name(docs, "row"), free_name(docs, "place")
+    rows = docs.withColumn(row, F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.monotonically_increasing_id().alias("place")))
+    groups = simhash.near_duplicates(rows, id_col=row, shingle_words=4, max_distance=4)
+    copies = groups.where(F.col(row) != F.col("component_id")).select(F.col(row).place.alias(place))
+    return rows.withColumn(place, F.col(row).place).join(copies, place, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +48,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts; the documents stay."""
-    masked = docs.withColumn("masked", secrets.mask_secrets(F.col("text")))
-    size = F.when(F.col("masked") == F.col("text"), F.col("n_chars")).otherwise(F.length("masked")).cast("long")
-    return masked.withColumn("n_chars", size).withColumn("text", F.col("masked")).select(docs.columns)
+    masked = free_name(docs, "masked")
+    rows = docs.withColumn(masked, secrets.mask_secrets(F.col("text")))
+    size = F.when(F.col(masked) == F.col("text"), F.col("n_chars")).otherwise(F.length(masked)).cast("long")
+    return rows.withColumn("n_chars", size).withColumn("text", F.col(masked)).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rechargewatch.operators import analytics, counters, dimension, enrich, facts, offsets
-from rechargewatch.operators import forecast, parse, quantiles, reports
+from rechargewatch.operators import forecast, orders, parse, profile, quantiles, reports
 from rechargewatch.plans import inputs
 from rechargewatch.plans.workspace import checkpoint_base
 
@@ -307,7 +307,7 @@ def approx_top_provinces(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_orders_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-day orders per hour of day and province: the mean over all days of the log."""
-    return forecast.hourly_orders_forecast(enriched_facts(spark, base_dir))
+    return forecast.hourly_orders_forecast(enrich.attach_province(notes(spark, base_dir), province_dim(spark, base_dir)))
 
 
 # Topic positions
@@ -354,3 +354,21 @@ def province_hour_of_day_profile(spark: SparkSession, base_dir: str) -> DataFram
 def rejects_by_arrival_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined records per (UTC arrival day, reason), to watch input quality."""
     return analytics.rejects_by_arrival_day(records(spark, base_dir))
+
+
+# Audits of the log
+
+
+def order_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's requests against its notifications, each message once."""
+    return orders.order_reconciliation(records(spark, base_dir))
+
+
+def log_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields each service sends, as which JSON types and since when."""
+    return profile.log_field_profile(inputs.log(spark, base_dir))
+
+
+def log_offset_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stretches of offsets that the log holds without a gap."""
+    return profile.log_offset_coverage(inputs.log(spark, base_dir))

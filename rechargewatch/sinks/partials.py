@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rechargewatch.sinks.tables import OwnFiles, compact, read_current, read_if_present, read_partials, write_batch_partition
+from rechargewatch.sinks.tables import OwnFiles, compact, read_current, read_if_present, read_partials, sum_partials, write_batch_partition
+
+# The batch number of totals that are not yet in place.
+WAITING = -1
 
 
 class ParquetPartials:
@@ -133,23 +136,28 @@ class JdbcPartials:
 
     def compact(self, spark: SparkSession, table: str, keys, measures, run_id: str, committed_through: int) -> None:
         """Put one row of totals for each key in place of the rows of all batches up
-        to ``committed_through``, in one transaction of the database."""
-        q = self.quote
-        run, batch = f"{q}run_id{q}", f"{q}batch_id{q}"
-        named = ", ".join(f"{q}{k}{q}" for k in keys)
-        columns, sums = ", ".join(f"{q}{m}{q}" for m in measures), ", ".join(f"SUM({q}{m}{q})" for m in measures)
-        # Totals have a number that no batch has until the batches are gone.
-        insert = f"INSERT INTO {table} ({named}, {columns}, {run}, {batch}) SELECT {named}, {sums}, {run}, -1 FROM {table} WHERE {run} = ? AND {batch} <= ? GROUP BY {named}, {run}"
+        to ``committed_through``.
+
+        The totals wait as batch -1, which no report counts, until one
+        transaction removes the old rows and puts them in their place.
+        """
+        old = self.read(spark, table, run_id).where(F.col("batch_id") <= committed_through)
+        totals = sum_partials(old, keys, measures).persist()
+        try:
+            totals.count()  # read before the table is written
+            self.write(table, totals, run_id, WAITING)
+        finally:
+            totals.unpersist()
+        run, batch = f"{self.quote}run_id{self.quote}", f"{self.quote}batch_id{self.quote}"
         self._execute(
             spark,
-            (insert, [run_id, int(committed_through)]),
             (f"DELETE FROM {table} WHERE {run} = ? AND {batch} BETWEEN 0 AND ?", [run_id, int(committed_through)]),
-            (f"UPDATE {table} SET {batch} = ? WHERE {run} = ? AND {batch} = -1", [int(committed_through), run_id]),
+            (f"UPDATE {table} SET {batch} = ? WHERE {run} = ? AND {batch} = {WAITING}", [int(committed_through), run_id]),
         )
 
     def read(self, spark: SparkSession, table: str, run_id: str | None = None) -> DataFrame:
         reader = spark.read.format("jdbc").option("url", self.url).option("dbtable", table)
         for k, v in self.properties.items():
             reader = reader.option(k, v)
-        df = reader.load()
+        df = reader.load().where(F.col("batch_id") != WAITING)
         return df.where(F.col("run_id") == run_id) if run_id is not None else df

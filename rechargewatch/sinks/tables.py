@@ -49,9 +49,10 @@ def write_batch_partition(df: DataFrame, path: str, run_id: str, batch_id: int)
     )
 
 
-def read_partials(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
-    """All partial rows of a table, optionally of one run."""
-    df = spark.read.parquet(path)
+def read_partials(spark: SparkSession, path: str, run_id: str | None = None, schema: str | None = None) -> DataFrame:
+    """All partial rows of a table, optionally of one run.  A table that only had
+    empty batches can be read if its ``schema`` is given."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if run_id is not None:
         df = df.where(F.col("run_id") == run_id)
     return df
@@ -156,18 +157,18 @@ def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -
         return None
 
 
-def read_current(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+def read_current(spark: SparkSession, path: str, run_id: str, schema: str | None = None) -> DataFrame:
     """Rows of a run whose sums equal the table's totals.
 
     The latest compacted totals (as their last batch) plus the partial rows of
     later batches, or all partial rows when nothing was compacted.
     """
     totals = latest_totals(spark, path, run_id)
-    partials = read_partials(spark, path, run_id)
     if totals is None:
-        return partials
-    newer = partials.where(F.col("batch_id") > totals.through)
+        return read_partials(spark, path, run_id, schema)
     folded = spark.read.parquet(totals.folder).withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(totals.through).cast("long")})
+    # The declared schema serves a table whose batches have all been folded.
+    newer = spark.read.schema(folded.schema).parquet(path).where((F.col("run_id") == run_id) & (F.col("batch_id") > totals.through))
     return folded.select(*newer.columns).unionByName(newer)
 
 
@@ -186,7 +187,9 @@ def compact(
     done = latest_totals(spark, path, run_id)
     if done and done.through >= committed_through:
         return []
-    current = read_current(spark, path, run_id).where(F.col("batch_id") <= committed_through)
+    columns = {k: "string" for k in keys} | measures | {"run_id": "string", "batch_id": "long"}
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    current = read_current(spark, path, run_id, schema).where(F.col("batch_id") <= committed_through)
     totals = Totals(int(committed_through), new_folder(compacted_path(path)))
     sum_partials(current, keys, measures).coalesce(1).write.parquet(totals.folder)
     return [totals.folder, publish_through(spark, path, run_id, totals)]

@@ -2,9 +2,10 @@
 
 Unlike the running counters, this stream finalises minutes: the request
 time is the event time, a minute is emitted once the watermark (the latest
-request time seen minus ``delay``) passes its end, and a record arriving
+event time seen minus ``delay``) passes its end, and a record arriving
 after its minute was finalised is dropped.  State therefore stays bounded by
-the minutes inside the delay.  Output goes to a Parquet file sink in
+the minutes inside the delay.  No event is later than its arrival on the topic,
+so an id dated far ahead can't move the watermark past the records that follow.  Output goes to a Parquet file sink in
 ``append`` mode, which is exactly-once through its own commit log.
 """
 
@@ -21,11 +22,12 @@ def watermarked_minute_trend(log_stream: DataFrame, delay: str = "10 minutes") -
     """Finalised minutes: ``minute, success_count, order_count``.
 
     The group key carries both the event-time window (for the watermark) and
-    the 12-character minute text, which name the same minute.
+    the 12-character minute text.  They name the same minute, but for requests
+    dated after their arrival.
     """
     records = parse.classify_log(log_stream)
     valid = parse.valid_of_kind(records, parse.NOTIFICATION).select(
-        F.col("request_ts").alias("event_ts"),
+        F.least("request_ts", "kafka_ts").alias("event_ts"),
         parse.first_chars("request_id", 12).alias("minute"),
         "is_success",
     )

@@ -85,3 +85,15 @@ def test_forecast_is_the_mean_over_the_whole_log(spark, sf01):
     assert {(r["hour_of_day"], r["province"]): r["forecast_orders"] for r in got} == pytest.approx(
         {k: v / span for k, v in sums.items()}
     )
+
+
+def test_an_order_dated_far_ahead_changes_no_forecast(spark):
+    import datetime as dt
+
+    from rechargewatch.operators.forecast import hourly_orders_forecast
+
+    rows = [(f"2026050{d}10", f"2026050{d}", "A", dt.datetime(2026, 5, d, 10)) for d in (1, 2)]
+    schema = "request_id string, day string, province string, kafka_ts timestamp"
+    want = [("20260503", "10", "A", 1.0, 2)]
+    for more in ([], [("2099010110", "20990101", "A", dt.datetime(2026, 5, 2, 10))]):
+        assert [tuple(r) for r in hourly_orders_forecast(spark.createDataFrame(rows + more, schema)).collect()] == want

@@ -7,6 +7,7 @@ micro-batches in any order.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -135,21 +136,31 @@ def test_running_daily_counters(spark, scratch_dir):
     assert canon_rows(got.collect()) == canon_rows(reports.daily_kpis(f).collect())
 
 
-def test_watermark_drops_only_late_minutes(spark, scratch_dir):
+def test_watermark_drops_late_records_only(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
-    land(spark, landing, BATCHES)
+    body = '{"serviceName":"reChargeNotifyReq","requestId":"%s","bussinessRst":"0001","receiveNotifyTime":"20260501100000000"}'
+    # Request time and arrival; the second batch holds an id dated far ahead.
+    batches = [
+        [("20260501100010", 10, 0), ("20260501100030", 10, 1)],
+        [("20990101000000", 10, 2), ("20260501100130", 10, 2)],
+        [("20260501100050", 10, 3), ("20260501103000", 10, 30)],
+        [("20260501102500", 10, 31)],
+        [("20260501100055", 10, 32), ("20260501110000", 11, 0)],
+        [("20260501110100", 11, 1)],
+    ]
+    for i, rows in enumerate(batches):
+        log = [("t", 0, 10 * i + k, dt.datetime(2026, 5, 1, hour, minute, 59), body % name) for k, (name, hour, minute) in enumerate(rows)]
+        spark.createDataFrame(log, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
     out = os.path.join(scratch_dir, "minutes")
     query = watermark.start_watermarked_minute_trend(
         log_file_stream(spark, landing, 1), out, os.path.join(scratch_dir, "checkpoint"),
         delay="10 minutes", trigger={"availableNow": True},
     )
     query.awaitTermination()
-    got = {r["minute"]: (r["success_count"], r["order_count"]) for r in spark.read.parquet(out).collect()}
-    _, f, _ = batch_reports(spark)
-    full = {r["minute"]: (r["success_count"], r["order_count"]) for r in reports.minute_trend(f).collect()}
-    for minute, counts in got.items():
-        assert counts[1] <= full[minute][1]
-    assert set(got) <= set(full)
+    # 10:00:50 came late but in time, 10:00:55 after its minute was final.
+    assert sorted((r["minute"], r["order_count"]) for r in spark.read.parquet(out).collect()) == [
+        ("202605011000", 3), ("202605011001", 1), ("202605011025", 1), ("202605011030", 1), ("209901010000", 1)
+    ]
 
 
 def test_jdbc_partials_replay_leaves_one_copy(spark, scratch_dir):
@@ -240,3 +251,16 @@ def test_run_id_follows_the_checkpoint(spark, scratch_dir):
         running.start_daily_counters(log_file_stream(spark, landing, 1), store, checkpoint, trigger={"availableNow": True}).awaitTermination()
         ids.append(run_id_for(checkpoint))
     assert ids[0] == ids[1] != ids[2]
+
+
+def test_database_tables_are_compacted_in_place(spark, scratch_dir):
+    from rechargewatch.sinks.partials import JdbcPartials
+
+    # Embedded Derby lives inside this Spark process.
+    partials = JdbcPartials(f"jdbc:derby:{os.path.join(scratch_dir, 'derby')};create=true")
+    for batch, count in enumerate([1, 2, 4, 8]):
+        partials.write("volume", spark.createDataFrame([("A", count), ("B", 1)], "province string, n long"), "run", batch)
+    for through in (1, 1, 2):
+        partials.compact(spark, "volume", ["province"], {"n": "long"}, "run", through)
+    rows = partials.read(spark, "volume", "run").collect()
+    assert sorted((r["province"], r["n"], r["batch_id"]) for r in rows) == [("A", 7, 2), ("A", 8, 3), ("B", 1, 3), ("B", 3, 2)]
