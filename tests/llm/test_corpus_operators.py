@@ -69,7 +69,19 @@ def test_repeated_passages(texts):
     values = [" ".join(pick.choices("abc", k=60)) for _ in range(4)]
     values += [" ".join(["x", *passage, "y"]), " ".join(["p", *passage[5:25], "q"]), " ".join(passage[:12]), None, "", " ".join(passage) + "  " + " ".join(passage)]
     ids = [5, 9, 1, 12, 40, 3, 2, 8, 7, 41]
-    rows = {r.doc_id: r for r in substrings.remove_repeated_passages(texts(values, ids), chunk_bytes=300).collect()}
+    check_passages(texts, values, ids, chunk_bytes=300)
+
+
+def test_passages_that_stand_nearly_everywhere(texts):
+    pick = random.Random(8)
+    common = [str(pick.random()) for _ in range(25)]
+    values = [" ".join([*pick.choices("abcdefgh", k=pick.randint(0, 9)), *common[pick.randint(0, 3) :], *pick.choices("abcdefgh", k=9)]) for _ in range(90)]
+    values += ["one " * 200, "one " * 40, " ".join(common * 6)]
+    check_passages(texts, values, pick.sample(range(1000), len(values)), chunk_bytes=2000, block_bytes=4000)
+
+
+def check_passages(texts, values, ids, **sizes):
+    rows = {r.doc_id: r for r in substrings.remove_repeated_passages(texts(values, ids), **sizes).collect()}
     seen: set = set()
     for i, value in sorted(zip(ids, values, strict=True)):
         words = (value or "").split()
