@@ -12,16 +12,21 @@ distance then decides.
 from __future__ import annotations
 
 import itertools
+import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rechargewatch.llm.arrow import text_udf
 from rechargewatch.llm.components import connected_components
+from rechargewatch.llm.vectors import forest
 
 BITS = 64
+HELD_LINKS = 1_000_000
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -68,30 +73,60 @@ def flips(width: int, radius: int) -> list[int]:
     return [sum(1 << b for b in bits) for n in range(radius + 1) for bits in itertools.combinations(range(width), n)]
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int = 4, segments: int = 3) -> DataFrame:
-    """(a, b) for all pairs of distinct fingerprints within ``max_distance`` bits.
+def best_segments(count: int, max_distance: int) -> int:
+    """The number of segments that takes the fewest look-ups and comparisons
+    for ``count`` fingerprints.  More fingerprints call for fewer, wider
+    segments, so that each value is still shared by few."""
 
-    ``prints`` has columns node and fingerprint, each fingerprint once.
+    def work(segments: int) -> float:
+        return sum(math.comb(width, n) * (1 + count / 2**width) for _, width, radius in segment_plan(max_distance, segments) for n in range(radius + 1))
+
+    return min(range(1, max_distance + 2), key=work)
+
+
+def link_forests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fewer links that connect the same numbers, for each ``HELD_LINKS`` links."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= HELD_LINKS:
+            yield spanning_links(held)
+            held = []
+    if held:
+        yield spanning_links(held)
+
+
+def spanning_links(held: list[pd.DataFrame]) -> pd.DataFrame:
+    links = pd.concat(held)
+    a, b = forest(links["a"].to_numpy(), links["b"].to_numpy())
+    return pd.DataFrame({"a": a, "b": b})
+
+
+def fingerprint_links(prints: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    """Links (a, b) that connect the same fingerprints as all pairs within
+    ``max_distance`` bits do.
+
+    ``prints`` has the column fingerprint, with each value once.  Every such
+    pair is found, but a task passes on only as many links as connect its
+    fingerprints: a large group of near copies gives no square of rows.
     """
 
-    def keys(ball: bool) -> Column:
+    def keys(name: str, ball: bool) -> DataFrame:
         """(segment, value) to file a fingerprint under, or to look up."""
         parts = []
         for i, (lo, width, radius) in enumerate(segment_plan(max_distance, segments)):
-            value = F.shiftrightunsigned("fingerprint", lo).bitwiseAND(F.lit((1 << width) - 1))
-            masks = flips(width, radius if ball else 0)
-            parts += [F.struct(F.lit(i).alias("segment"), value.bitwiseXOR(F.lit(m)).cast("long").alias("value")) for m in masks]
-        return F.explode(F.array(*parts)).alias("key")
+            value = F.shiftrightunsigned("fingerprint", lo).bitwiseAND(F.lit((1 << width) - 1 if width < BITS else -1))
+            masks = F.array(*[F.lit(m).cast("long") for m in flips(width, radius if ball else 0)])
+            parts.append(F.transform(masks, lambda m: F.struct(F.lit(i).alias("segment"), value.bitwiseXOR(m).alias("value"))))
+        return prints.select(F.col("fingerprint").alias(name), F.explode(F.concat(*parts)).alias("key")).select("key.*", name)
 
-    table = prints.select("node", "fingerprint", keys(False)).select("key.*", F.col("node").alias("b"), F.col("fingerprint").alias("g"))
-    probes = prints.select("node", "fingerprint", keys(True)).select("key.*", F.col("node").alias("a"), F.col("fingerprint").alias("f"))
-    near = F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= max_distance
-    on = (probes.segment == table.segment) & (probes.value == table.value) & (F.col("a") < F.col("b")) & near
-    return probes.join(table, on).select("a", "b").distinct()
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
+    pairs = keys("a", True).join(keys("b", False), ["segment", "value"]).where((F.col("a") < F.col("b")) & near)
+    return pairs.select("a", "b").mapInPandas(link_forests, "a long, b long")
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_distance: int = 4, segments: int = 3
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_distance: int = 4, segments: int | None = None
 ) -> DataFrame:
     """(id, fingerprint, component_id) for every row of ``docs``.
 
@@ -100,11 +135,13 @@ def near_duplicates(
     fingerprints form one class, so copies are never compared with each
     other.  Null, empty and white-space texts share the fingerprint zero.
     Rows without an id are returned with their class, but name no component
-    unless the class has an id.
+    unless the class has an id.  The number of ``segments`` follows from the
+    number of rows unless given; it changes the work, not the result.
     """
     prints = docs.select(F.col(id_col).alias("node"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min("node").alias("node"))
-    links = fingerprint_links(classes.where("node is not null"), max_distance, segments)
-    roots = connected_components(links)
-    named = classes.join(roots, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    links = fingerprint_links(classes.where("node is not null").select("fingerprint"), max_distance, segments or best_segments(prints.count(), max_distance))
+    roots = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
+    rooted = classes.join(roots, "fingerprint", "left").select("fingerprint", "node", F.coalesce("component", "fingerprint").alias("root"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("node").alias("component_id")), "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("node").alias(id_col), "fingerprint", "component_id")

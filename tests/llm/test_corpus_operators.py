@@ -58,9 +58,16 @@ def test_simhash_groups(texts):
     ids = random.Random(5).sample(range(1000), len(values))
     prints = {i: fingerprint(v) for i, v in zip(ids, values, strict=True)}
     links = [(a, b) for a in ids for b in ids if a < b and (prints[a] ^ prints[b]).bit_count() <= 4]
-    rows = simhash.near_duplicates(texts(values, ids)).collect()
-    assert {r.doc_id: r.fingerprint % (1 << 64) for r in rows} == prints
-    assert {r.doc_id: r.component_id for r in rows} == groups(ids, links)
+    for segments in (None, 2):
+        rows = simhash.near_duplicates(texts(values, ids), segments=segments).collect()
+        assert {r.doc_id: r.fingerprint % (1 << 64) for r in rows} == prints
+        assert {r.doc_id: r.component_id for r in rows} == groups(ids, links)
+
+
+def test_larger_tables_get_wider_segments():
+    chosen = [simhash.best_segments(10**n, 4) for n in range(1, 12)]
+    assert chosen == sorted(chosen, reverse=True)
+    assert chosen[5] > chosen[-1] >= 1
 
 
 def test_repeated_passages(texts):
