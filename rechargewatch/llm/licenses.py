@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases whose places are counted, with their labels.
-PHRASES = {"mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 ANY_LICENSE = "other"  # label of the last rules
 PLACES = "array<struct<start: int, end: int, number: int>>"
 
