@@ -18,6 +18,8 @@ from rechargewatch.functions.parsing import utc_date
 from rechargewatch.sinks.tables import read_if_present, run_id_for
 from rechargewatch.sources.log import LOG_COLUMNS
 
+# Messages that one task writes, about.
+FILE_ROWS = 200_000
 POSITION = ["topic", "kafka_partition", "kafka_offset"]
 STORED = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, value string, arrival_day date, run_id string, batch_id long"
 
@@ -28,19 +30,21 @@ def archive_batch(batch: DataFrame, path: str, run_id: str, batch_id: int) -> No
     messages = batch.select(*LOG_COLUMNS).dropDuplicates(POSITION).withColumn("arrival_day", utc_date(F.col("kafka_ts"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # A batch touches few days, however many messages it has.
-        days = [r[0] for r in messages.select("arrival_day").distinct().collect()]
+        days = dict(messages.groupBy("arrival_day").count().collect())
         if not days:
             return
         archived = read_if_present(spark, path, STORED)
         if archived is not None:
             own = (F.col("run_id") == run_id) & (F.col("batch_id") == batch_id)
-            known = archived.where(F.col("arrival_day").isin(days) & ~own).select(*POSITION)
+            known = archived.where(F.col("arrival_day").isin(list(days)) & ~own).select(*POSITION)
             fresh = messages.join(known, POSITION, "left_anti")
         else:
             fresh = messages
         tagged = fresh.withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(int(batch_id)).cast("long")})
+        # A busy day is written by several tasks, each with a file of its own.
+        share = F.pmod(F.xxhash64(*POSITION), F.lit(1 + max(days.values()) // FILE_ROWS))
         (
-            tagged.hint("rebalance", "arrival_day")
+            tagged.repartition("arrival_day", share)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("arrival_day", "run_id", "batch_id")
