@@ -162,3 +162,37 @@ def test_archive_keeps_each_message_once(spark, scratch_dir):
     for _ in range(2):
         archive.archive_batch(again, path, "run-x", 0)
     assert archive.read_archive(spark, path).count() == len(want) + 1
+
+
+def test_rebuild_and_batches_parse_each_message_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(value):
+        read.add(1)
+        return value
+
+    log = topic(spark).withColumn("value", F.udf(noted, "string").asNondeterministic()("value"))
+    stream = RechargeReportStream(os.path.join(scratch_dir, "out"), lambda s: dimension_frame(s))
+    stream.run_id = "run-history"
+    stream.store_history(log)
+    assert read.value == len(VALUES) + 1
+    stream.run_id = "run-batch"
+    stream.process_batch(log, 0)
+    assert read.value == 2 * (len(VALUES) + 1)
+    assert canon_rows(stream.daily_totals(spark).collect()) == wanted(topic(spark))
+    assert sorted(r["value"] or "" for r in stream.quarantine(spark).collect()) == sorted(r["value"] or "" for r in parse.rejected_records(parse.classify_log(topic(spark))).collect())
+
+
+def test_archive_spreads_a_busy_day_over_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(archive, "FILE_ROWS", 2)
+    path = os.path.join(scratch_dir, "archive")
+    log = topic(spark)
+    # Streams run without adaptive execution, which would join such small parts.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for batch in (0, 1):
+            archive.archive_batch(log, path, "run", batch)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(spark.read.parquet(path).inputFiles()) > 1
+    assert canon_rows(archive.read_archive(spark, path).drop("arrival_day").collect()) == canon_rows(log.distinct().collect())
