@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from rechargewatch.plans import oracle
+from rechargewatch.operators import history, parse
+from rechargewatch.plans import inputs, oracle
 from rechargewatch.plans import queries as q
 
 ENRICHED = [
@@ -41,6 +42,12 @@ def test_body_parsed_once(spark, sf001):
     assert plan.count("from_json") == 1
 
 
+def test_summary_reads_the_log_once(spark, sf001):
+    summed = history.summary(parse.classify_log(inputs.log(spark, sf001)))
+    plan = summed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_text(q.daily_kpis(spark, sf001))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line]
